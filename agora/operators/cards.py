@@ -45,6 +45,13 @@ def community_dim(communities: DataFrame) -> DataFrame:
     )
 
 
+def visible_posts(posts: DataFrame, users: DataFrame, communities: DataFrame) -> DataFrame:
+    """Posts whose author and community exist, with author and community columns."""
+    return posts.join(authors(users), "user_id").join(
+        bounded_broadcast(community_dim(communities)), "community_id"
+    )
+
+
 def post_cards(
     posts: DataFrame, users: DataFrame, communities: DataFrame, tallies: DataFrame
 ) -> DataFrame:

@@ -60,4 +60,5 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    # The declared schema also types partition columns, which are not inferred.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
