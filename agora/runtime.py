@@ -62,3 +62,13 @@ def write_table(
     writer.parquet(path)
     # The declared schema also types partition columns, which are not inferred.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize the Python functions of ``module_name`` by value, so executors
+    run them without having this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
