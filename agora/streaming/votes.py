@@ -1,20 +1,21 @@
 """Live vote state, tallies and top feed from a stream of vote writes.
 
 Valid writes (direction parsed, keys present in the static users and posts)
-are grouped by (user, post) in ``applyInPandasWithState``.  The state per pair
-is the winning ``(ts, seq, vote)`` and the earliest ``ts``; each micro-batch
-emits the pairs whose state changed, with the vote they had before.  Those rows
-carry everything needed downstream:
-
-* the vote changes are the new vote state of the pairs touched;
-* ``new - old`` contributions summed per post are the tally deltas, so a flip
-  moves a score by two and a retraction removes its vote from the counts,
-  while a write older than the winner emits nothing.
-
-``foreachBatch`` writes the changes of batch ``n`` to its own folder, adds the
-deltas to the newest tally version before ``n`` to make version ``n``, and
-republishes the top feed from it; a retried batch recomputes the same rows
-from the same inputs.  The state store holds one small row per voted pair.
+feed a native streaming aggregate per (user, post): the greatest
+``(ts, seq, vote)`` and the earliest ``ts``.  In update mode each micro-batch
+emits only the pairs whose winner changed, and ``foreachBatch``:
+
+* writes those rows to the folder of its batch id (the vote state is, per
+  pair, the row of its latest batch);
+* looks up the previous winner of just those pairs in the earlier batches, so
+  ``new - old`` contributions summed per post are the tally deltas: a flip
+  moves a score by two, a retraction removes its vote from the counts, and a
+  write older than the winner emits nothing;
+* adds the deltas to the newest tally version before its own, writing its
+  version, and republishes the top feed from it.
+
+A retried batch recomputes the same rows from the same inputs and overwrites
+its own folders.  No Python runs per row or per pair.
 
 The quarantine is a second query: rows failing a check, deduplicated on
 ``seq`` in the state store and appended through the exactly-once file sink.
@@ -22,45 +23,23 @@ The quarantine is a second query: rows failing a check, deduplicated on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from agora.functions.directions import direction_valid, direction_vote
 from agora.operators.cards import FEED_COLUMNS, post_cards
 from agora.operators.feeds import feed
 from agora.operators.votes import PAIR, REJECT_COLUMNS, TALLY_COLUMNS
-from agora.runtime import ship_by_value
 from agora.schemas import VOTES
 from agora.streaming import sinks
 
-ship_by_value(__name__)
-
-STATE_SCHEMA = "ts LONG, seq LONG, vote INT, first_ts LONG"
-CHANGE_SCHEMA = (
-    "user_id LONG, post_id LONG, ts TIMESTAMP_NTZ, seq LONG, vote INT, first_ts TIMESTAMP_NTZ, "
-    "old_vote INT"
-)
 VOTE_SCHEMA = VOTES
 TALLY_SCHEMA = StructType(
     [StructField(c, LongType()) for c in ("post_id", "vote_score", "num_upvotes", "num_downvotes")]
 )
 
 
-def _micros(values: pd.Series) -> np.ndarray:
-    """Zone-less timestamps as microseconds since 1970-01-01."""
-    return values.to_numpy().astype("datetime64[us]").astype("int64")
-
-
-def _stamp(micros: int) -> np.ndarray:
-    return np.array([micros], dtype="datetime64[us]")
-
-
 def valid_vote_writes(stream: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     """Valid writes as ``user_id, post_id, ts, seq, vote``."""
     formed = stream.where(
@@ -78,53 +57,25 @@ def valid_vote_writes(stream: DataFrame, users: DataFrame, posts: DataFrame) ->
     )
 
 
-def advance_pair(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold new writes of one pair into its winner; emit the pair if it changed."""
-    user_id, post_id = key
-    old = state.get if state.exists else None
-    best = (old[0], old[1], old[2]) if old else None
-    first = old[3] if old else None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ts, seq = _micros(pdf["ts"]), pdf["seq"].to_numpy()
-        i = np.lexsort((seq, ts))[-1]
-        cand = (int(ts[i]), int(seq[i]), int(pdf["vote"].iat[i]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-        low = int(ts.min())
-        first = low if first is None else min(first, low)
-    if best is None:
-        return
-    new = (best[0], best[1], best[2], first)
-    if old is not None and tuple(old) == new:
-        return
-    state.update(new)
-    yield pd.DataFrame(
-        {
-            "user_id": [user_id], "post_id": [post_id], "ts": _stamp(new[0]), "seq": [new[1]],
-            "vote": [new[2]], "first_ts": _stamp(new[3]),
-            "old_vote": pd.array([old[2] if old else None], dtype="Int32"),
-        }
+def pair_winners(stream: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
+    """Streaming vote state: per pair the winning write and the earliest ``ts``."""
+    return valid_vote_writes(stream, users, posts).groupBy(*PAIR).agg(
+        F.max(F.struct("ts", "seq", "vote")).alias("w"), F.min("ts").alias("created_at")
+    ).select(
+        *PAIR, F.col("w.vote").cast("tinyint").alias("direction"), "created_at",
+        F.col("w.ts").alias("updated_at"), F.col("w.seq").alias("seq"),
     )
 
 
-def vote_changes(stream: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Stream of changed pairs with their new winner and previous vote."""
-    return valid_vote_writes(stream, users, posts).groupBy(*PAIR).applyInPandasWithState(
-        advance_pair, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def previous_winners(spark: SparkSession, out: str, changed: DataFrame, batch_id: int) -> DataFrame:
+    """``user_id, post_id, old_vote`` of the changed pairs before ``batch_id``."""
+    earlier = sinks.read_batches(spark, f"{out}/vote_changes", VOTE_SCHEMA).where(
+        F.col("batch_id") < F.lit(batch_id)
     )
-
-
-def changes_as_votes(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        *PAIR,
-        F.col("vote").cast("tinyint").alias("direction"),
-        F.col("first_ts").alias("created_at"),
-        F.col("ts").alias("updated_at"),
-        "seq",
+    return (
+        earlier.join(changed.select(*PAIR), PAIR, "left_semi")
+        .groupBy(*PAIR)
+        .agg(F.max_by("direction", "batch_id").alias("old_vote"))
     )
 
 
@@ -133,8 +84,10 @@ def _contribution(vote: Column) -> list[Column]:
     return [v, (v == 1).cast(LongType()), (v == -1).cast(LongType())]
 
 
-def tally_deltas(changes: DataFrame) -> DataFrame:
-    new, old = _contribution(F.col("vote")), _contribution(F.col("old_vote"))
+def tally_deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
+    """Per post, the change of score and counts from old to new winners."""
+    changes = changed.join(previous, PAIR, "left")
+    new, old = _contribution(F.col("direction")), _contribution(F.col("old_vote"))
     return changes.groupBy("post_id").agg(
         *[F.sum(n - o).alias(c) for n, o, c in zip(new, old, TALLY_COLUMNS)]
     )
@@ -182,22 +135,22 @@ def start_vote_state(
     communities: DataFrame | None = None,
     trigger: dict | None = None,
 ):
-    """Run the live vote job; with ``communities`` it also republishes the top
-    feed after every micro-batch.  Returns the started query."""
+    """Run the live vote job with tallies; with ``communities`` it also
+    republishes the top feed after every micro-batch.  Returns the query."""
     spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = sinks.write_batch(batch, f"{out}/raw_changes", batch_id)
-        sinks.write_batch(changes_as_votes(changed), f"{out}/vote_changes", batch_id)
+        changed = sinks.write_batch(batch, f"{out}/vote_changes", batch_id)
+        deltas = tally_deltas(changed, previous_winners(spark, out, changed, batch_id))
         before = sinks.latest_version(spark, f"{out}/tallies", before=batch_id)
         previous = None if before is None else sinks.read_version(spark, f"{out}/tallies", TALLY_SCHEMA, before)
-        tallies = sinks.write_version(add_deltas(previous, tally_deltas(changed)), f"{out}/tallies", batch_id)
+        tallies = sinks.write_version(add_deltas(previous, deltas), f"{out}/tallies", batch_id)
         if communities is not None:
             cards = post_cards(posts, users, communities, tallies)
             sinks.write_version(feed(cards, "top", columns=FEED_COLUMNS), f"{out}/feed", batch_id)
 
     return (
-        vote_changes(stream, users, posts)
+        pair_winners(stream, users, posts)
         .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
@@ -210,21 +163,14 @@ def start_vote_table(
     stream: DataFrame, users: DataFrame, posts: DataFrame, out: str, checkpoint: str,
     trigger: dict | None = None,
 ):
-    """Vote state alone, without tallies: a native streaming aggregate per pair
-    (greatest ``(ts, seq)`` winner, earliest ``ts``) whose updated rows each
-    micro-batch writes to its own folder; no Python runs per pair."""
-    winners = valid_vote_writes(stream, users, posts).groupBy(*PAIR).agg(
-        F.max(F.struct("ts", "seq", "vote")).alias("w"), F.min("ts").alias("created_at")
-    ).select(
-        *PAIR, F.col("w.vote").cast("tinyint").alias("direction"), "created_at",
-        F.col("w.ts").alias("updated_at"), F.col("w.seq").alias("seq"),
-    )
+    """Vote state alone, without tallies: each micro-batch writes the pairs
+    whose winner changed to its own folder."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, f"{out}/vote_changes", batch_id)
 
     return (
-        winners.writeStream.outputMode("update")
+        pair_winners(stream, users, posts).writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
