@@ -97,8 +97,8 @@ def _inline(text: Column) -> Column:
     return out
 
 
-def render_markup(text: Column, dictionary: Column) -> Column:
-    """Markdown subset to HTML, raw HTML escaped, then shortcodes expanded."""
+def markdown_html(text: Column) -> Column:
+    """Markdown subset to HTML with raw HTML escaped; null stays null."""
     normalized = F.regexp_replace(escape_html(text), r"\r\n?", "\n")
     blocks = F.filter(
         F.split(F.trim(normalized, F.lit("\n")), r"\n[ \t]*\n+", -1),
@@ -110,5 +110,22 @@ def render_markup(text: Column, dictionary: Column) -> Column:
             F.lit("<p>"), F.regexp_replace(_inline(F.trim(b)), r"[ \t]*\n", "<br>\n"), F.lit("</p>")
         ),
     )
-    html = F.array_join(paragraphs, "\n")
-    return F.when(text.isNotNull(), expand_shortcodes(html, dictionary))
+    return F.when(text.isNotNull(), F.array_join(paragraphs, "\n"))
+
+
+def render_markup(text: Column, dictionary: Column) -> Column:
+    """Markdown subset to HTML, raw HTML escaped, then shortcodes expanded."""
+    return expand_shortcodes(markdown_html(text), dictionary)
+
+
+def with_expanded(
+    df: DataFrame, key: str, text: Column, shortcodes: DataFrame, out: str,
+    max_codes: int = MAX_INLINE_CODES,
+) -> DataFrame:
+    """``df`` plus column ``out``: ``text`` with shortcodes expanded, using an
+    inlined map when the dictionary has at most ``max_codes`` entries and a join
+    otherwise.  ``key`` identifies rows of ``df`` for the join."""
+    if shortcodes.limit(max_codes + 1).count() <= max_codes:
+        return df.withColumn(out, expand_shortcodes(text, shortcode_map(shortcodes, max_codes)))
+    staged = df.withColumn("_text", text)
+    return expand_by_join(staged, key, "_text", shortcodes, out).drop("_text")

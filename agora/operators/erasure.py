@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.runtime import bounded_broadcast
+from agora.runtime import bounded_broadcast, left_join_on_key
 
 CHANGE_COLUMNS = ["table_name", "id", "user_id", "post_id", "token", "action"]
 
@@ -70,7 +70,7 @@ def delete_users(
 
     def cleared(df: DataFrame) -> DataFrame:
         return (
-            df.join(gone_flag, "user_id", "left")
+            left_join_on_key(df, gone_flag, "user_id")
             .withColumn("user_id", F.when(F.col("_gone").isNull(), F.col("user_id")))
             .select(*df.columns)
         )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.names import name_key
 from agora.operators.numbering import number_rows
+from agora.runtime import left_join_on_key
 
 OUTCOME_COLUMNS = ["seq", "status", "reason", "id", "created_at"]
 
@@ -43,7 +44,7 @@ def too_long(col: str, limit: int) -> Column:
 def flag_known(df: DataFrame, parents: DataFrame, fk: str, flag: str) -> DataFrame:
     """Add ``flag``: true when ``fk`` names a row of ``parents`` (column ``id``)."""
     keys = parents.select(F.col("id").alias(fk), F.lit(True).alias(flag)).dropDuplicates([fk])
-    return df.join(keys, fk, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return left_join_on_key(df, keys, fk).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def flag_taken_names(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.names import name_key
+from agora.runtime import left_join_on_key
 
 # Request kinds that need a logged-in user: (method, path), compared exactly.
 GUARDED_ACTIONS = [
@@ -41,8 +42,7 @@ def session_events(log: DataFrame, users: DataFrame) -> DataFrame:
     is_open = F.col("action") == F.lit("open")
     is_close = F.col("action") == F.lit("close")
     ev = (
-        log.dropDuplicates(["seq"])
-        .join(known, "user_id", "left")
+        left_join_on_key(log.dropDuplicates(["seq"]), known, "user_id")
         .withColumn("valid_open", is_open & F.col("user_known").isNotNull())
         # open sorts before close at equal seq
         .withColumn("close_last", F.when(is_open, 0).otherwise(1))
@@ -107,8 +107,10 @@ def session_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
 
 def attribute_requests(requests: DataFrame, logged_in: DataFrame) -> DataFrame:
     """Every request with the user of its token (exact match), else nulls."""
-    return requests.select("seq", "ts", "method", "path", "token").join(
-        logged_in.select("token", "user_id", "username"), "token", "left"
+    return left_join_on_key(
+        requests.select("seq", "ts", "method", "path", "token"),
+        logged_in.select("token", "user_id", "username"),
+        "token",
     ).select("seq", "ts", "method", "path", "user_id", "username")
 
 
@@ -139,6 +141,6 @@ def resolve_usernames(requests: DataFrame, users: DataFrame) -> DataFrame:
     attempts = requests.where(
         (F.col("method") == F.lit("POST")) & (F.col("path") == F.lit(LOGIN_PATH))
     ).withColumn("name_key", name_key(F.col("username")))
-    return attempts.join(name_index(users, "username"), "name_key", "left").select(
+    return left_join_on_key(attempts, name_index(users, "username"), "name_key").select(
         "seq", "username", F.col("id").alias("user_id"), F.col("id").isNotNull().alias("found")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.paths import requested_community_name
-from agora.functions.text import render_markup, shortcode_map
+from agora.functions.text import markdown_html, with_expanded
 from agora.operators import feeds
 from agora.operators.cards import CARD_COLUMNS, FEED_COLUMNS
 from agora.plans.common import DEFAULT_AS_OF, cards, load, run_dir
@@ -169,8 +169,9 @@ def rendered_feed(spark: SparkSession, root: str) -> DataFrame:
     """The top feed with titles rendered to HTML, as displayed; rendering runs
     only on the 25 rows kept."""
     top = _front_page(spark, root, "top", None)
-    codes = shortcode_map(load(spark, root, "shortcodes")["shortcodes"])
-    return top.select(
-        "rank", "id", "title", render_markup(F.col("title"), codes).alias("title_html"),
+    shortcodes = load(spark, root, "shortcodes")["shortcodes"]
+    rendered = with_expanded(top, "id", markdown_html(F.col("title")), shortcodes, "title_html")
+    return rendered.select(
+        "rank", "id", "title", "title_html",
         "url", "vote_score", "num_upvotes", "num_downvotes", "username", "community_name",
     )

@@ -11,7 +11,7 @@ from agora.operators import sessions
 from agora.operators.feeds import top_per_community
 from agora.plans.common import cards, load, run_dir
 from agora.plans.feeds import CARDS_SQL
-from agora.runtime import bounded_broadcast, write_table
+from agora.runtime import bounded_broadcast, left_join_on_key, write_table
 
 # Per token, rows in (seq, open before close) order; the running count of valid
 # opens at the latest earlier close tells whether an open starts a session.
@@ -173,7 +173,7 @@ def community_requests(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("name_key", F.lower("name"))
     )
     index = bounded_broadcast(sessions.name_index(t["communities"], "name"))
-    return names.join(index, "name_key", "left").select(
+    return left_join_on_key(names, index, "name_key").select(
         "name", F.col("id").alias("community_id"), "requests"
     )
 

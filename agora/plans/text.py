@@ -5,33 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.text import expand_shortcodes, render_markup, shortcode_map
+from agora.functions.text import markdown_html, with_expanded
 from agora.plans.common import load
 
 
-def _codes(spark: SparkSession, root: str):
-    return shortcode_map(load(spark, root, "shortcodes")["shortcodes"])
+def _shortcodes(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "shortcodes")["shortcodes"]
 
 
 def expand_title_shortcodes(spark: SparkSession, root: str) -> DataFrame:
     """Every post title with known ``:code:`` names replaced by their glyph."""
-    posts = load(spark, root, "posts")["posts"]
-    return posts.select("id", expand_shortcodes(F.col("title"), _codes(spark, root)).alias("title_expanded"))
+    posts = load(spark, root, "posts")["posts"].select("id", "title")
+    out = with_expanded(posts, "id", F.col("title"), _shortcodes(spark, root), "title_expanded")
+    return out.select("id", "title_expanded")
 
 
 def expand_comment_shortcodes(spark: SparkSession, root: str) -> DataFrame:
     """Every comment text with known ``:code:`` names replaced by their glyph."""
-    comments = load(spark, root, "comments")["comments"]
-    return comments.select("id", expand_shortcodes(F.col("text"), _codes(spark, root)).alias("text_expanded"))
+    comments = load(spark, root, "comments")["comments"].select("id", "text")
+    out = with_expanded(comments, "id", F.col("text"), _shortcodes(spark, root), "text_expanded")
+    return out.select("id", "text_expanded")
 
 
 def render_title_markup(spark: SparkSession, root: str) -> DataFrame:
     """Every post title rendered to HTML (escaped, Markdown, then shortcodes)."""
-    posts = load(spark, root, "posts")["posts"]
-    return posts.select("id", "title", render_markup(F.col("title"), _codes(spark, root)).alias("title_html"))
+    posts = load(spark, root, "posts")["posts"].select("id", "title")
+    out = with_expanded(posts, "id", markdown_html(F.col("title")), _shortcodes(spark, root), "title_html")
+    return out.select("id", "title", "title_html")
 
 
 def render_comment_markup(spark: SparkSession, root: str) -> DataFrame:
     """Every comment text rendered to HTML (escaped, Markdown, then shortcodes)."""
-    comments = load(spark, root, "comments")["comments"]
-    return comments.select("id", "text", render_markup(F.col("text"), _codes(spark, root)).alias("text_html"))
+    comments = load(spark, root, "comments")["comments"].select("id", "text")
+    out = with_expanded(comments, "id", markdown_html(F.col("text")), _shortcodes(spark, root), "text_html")
+    return out.select("id", "text", "text_html")

@@ -72,3 +72,17 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, without shuffling the rows
+    whose key is null.
+
+    Such rows can never match, and in a shuffle join every null key hashes to
+    the same task, so a key that is mostly null (anonymous requests, logouts,
+    erased authors) would pile into one task.  They bypass the join instead and
+    get nulls for the right side's columns.
+    """
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull())
+    return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from agora.runtime import ship_by_value
+from agora.runtime import left_join_on_key, ship_by_value
 from agora.streaming import sinks
 
 ship_by_value(__name__)
@@ -89,7 +89,7 @@ def advance_token(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 def session_changes(stream: DataFrame, users: DataFrame) -> DataFrame:
     known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
-    rows = stream.join(known, "user_id", "left").select(
+    rows = left_join_on_key(stream, known, "user_id").select(
         "token", "seq", "ts", "action", "user_id",
         ((F.col("action") == "open") & F.col("_known").isNotNull()).alias("valid_open"),
     )

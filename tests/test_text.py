@@ -78,3 +78,14 @@ def test_escape_handles_quotes(spark):
 
 def test_pattern_is_the_documented_one():
     assert SHORTCODE == r":([A-Za-z0-9_+\-]+):"
+
+
+def test_large_dictionary_takes_the_join(spark, data_dir):
+    from agora.functions.text import with_expanded
+
+    folder = f"{data_dir}/sf0.001"
+    table, _ = _dictionary(spark, folder)
+    posts = read_table(spark, folder, "posts").select("id", "title")
+    inlined = with_expanded(posts, "id", F.col("title"), table, "out").select("id", "out")
+    joined = with_expanded(posts, "id", F.col("title"), table, "out", max_codes=10).select("id", "out")
+    assert sorted(inlined.collect()) == sorted(joined.collect())
