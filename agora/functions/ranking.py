@@ -5,7 +5,7 @@ computed as an exact decimal: score as decimal(25,13) over age as decimal(12,0)
 gives decimal(38,26), fine enough that two different quotients (ages below
 10^12 seconds) never round to the same key, so ties are exact ties.
 
-``hot_literal`` is the formula as the original forum wrote it:
+``hot_literal`` is the hot formula taken literally:
 ``round(score / N(as_of), 4) - N(created_at)`` where ``N`` reads a time as the
 14-digit number yyyyMMddHHmmss.  It effectively ranks oldest first.
 """

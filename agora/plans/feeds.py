@@ -16,7 +16,8 @@ from agora.plans.common import DEFAULT_AS_OF, cards, load, run_dir
 from agora.plans.votes import VALID_VOTES_SQL
 from agora.runtime import write_table
 
-# Cards in the reference's own shape: join every current vote, then group.
+# Cards stated directly: join every current vote, then group (the job itself
+# aggregates votes per post before joining).
 CARDS_SQL = "WITH " + VALID_VOTES_SQL + r""",
 cards AS (
   SELECT p.id, p.title, p.url, p.created_at, p.updated_at,
@@ -114,7 +115,7 @@ def feed_hot(spark: SparkSession, root: str, as_of: _dt.datetime | None = None)
 
 
 def feed_hot_literal(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """The 25 posts by the original hot formula as written (oldest first in effect)."""
+    """The 25 posts by the hot formula taken literally (oldest first in effect)."""
     return _front_page(spark, root, "hot_literal", as_of)
 
 
