@@ -13,6 +13,7 @@ gives decimal(38,26), fine enough that two different quotients (ages below
 from __future__ import annotations
 
 import datetime as _dt
+import decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,3 +69,31 @@ def sort_columns(sort: str, as_of: Column) -> list[Column]:
     else:
         raise ValueError(f"unknown sort {sort!r}; expected one of {', '.join(SORTS)}")
     return [key, F.col("id").asc()]
+
+
+def timestamp_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, computed from its
+    fields so that no time zone is involved."""
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000
+        + F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    )
+
+
+_ORDER = DecimalType(38, 0)
+# Room for any bigint seq once shifted to be non-negative.
+_SEQ_SPAN = decimal.Decimal(10) ** 20
+_SEQ_SHIFT = decimal.Decimal(2) ** 63
+
+
+def write_order(ts: Column, seq: Column) -> Column:
+    """One exact decimal that orders writes by ``(ts, seq)``.
+
+    A single fixed-width key lets ``max``/``max_by`` run as a hash aggregate
+    (a struct key forces a sort-based aggregate of the whole log).
+    """
+    micros = timestamp_micros(ts).cast(_ORDER)
+    shifted = seq.cast(_ORDER) + F.lit(_SEQ_SHIFT)
+    return (micros * F.lit(_SEQ_SPAN) + shifted).cast(_ORDER)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from agora.functions.directions import direction_value, direction_valid, direction_vote
+from agora.functions.ranking import write_order
 
 PAIR = ["user_id", "post_id"]
 VOTE_COLUMNS = ["user_id", "post_id", "direction", "created_at", "updated_at", "seq"]
@@ -45,22 +46,25 @@ def _pair_reason() -> Column:
     )
 
 
-def _reduce_pairs(formed: DataFrame) -> DataFrame:
-    """Per pair: the greatest (ts, seq) write and the earliest ts."""
-    return formed.groupBy(*PAIR).agg(
-        F.max(F.struct("ts", "seq", "vote")).alias("w"),
-        F.min("ts").alias("created_at"),
+def reduce_pairs(writes: DataFrame, first: str = "ts") -> DataFrame:
+    """Per pair: the vote and seq of the greatest ``(ts, seq)`` write, its ts
+    (the greatest ts), the earliest ``first`` and the winning order key."""
+    return (
+        writes.withColumn("_order", write_order(F.col("ts"), F.col("seq")))
+        .groupBy(*PAIR)
+        .agg(
+            F.max_by("vote", "_order").alias("vote"),
+            F.max_by("seq", "_order").alias("seq"),
+            F.max("ts").alias("updated_at"),
+            F.min(first).alias("created_at"),
+            F.max("_order").alias("_order"),
+        )
     )
 
 
-def _pairs_to_votes(pairs: DataFrame) -> DataFrame:
+def pairs_to_votes(pairs: DataFrame) -> DataFrame:
     return pairs.select(
-        "user_id",
-        "post_id",
-        F.col("w.vote").alias("direction"),
-        "created_at",
-        F.col("w.ts").alias("updated_at"),
-        F.col("w.seq").alias("seq"),
+        "user_id", "post_id", F.col("vote").alias("direction"), "created_at", "updated_at", "seq"
     )
 
 
@@ -79,12 +83,12 @@ def reduce_votes(log: DataFrame, users: DataFrame, posts: DataFrame) -> tuple[Da
     formed = rows.where(F.col("row_reason").isNull())
     known_users, known_posts = _key_flags(users, posts)
     checked = (
-        _reduce_pairs(formed)
+        reduce_pairs(formed)
         .join(known_users, "user_id", "left")
         .join(known_posts, "post_id", "left")
         .withColumn("reason", _pair_reason())
     )
-    votes = _pairs_to_votes(checked.where(F.col("reason").isNull()))
+    votes = pairs_to_votes(checked.where(F.col("reason").isNull()))
     bad_pairs = checked.where(F.col("reason").isNotNull()).select(*PAIR, "reason")
     rejected = (
         rows.where(F.col("row_reason").isNotNull())
@@ -150,11 +154,7 @@ def merge_votes(stored: DataFrame, writes: DataFrame) -> DataFrame:
         F.col("created_at").alias("first_ts"),
     )
     batch = writes.select(*PAIR, "ts", "seq", "vote", F.col("ts").alias("first_ts"))
-    merged = as_writes.unionByName(batch).groupBy(*PAIR).agg(
-        F.max(F.struct("ts", "seq", "vote")).alias("w"),
-        F.min("first_ts").alias("created_at"),
-    )
-    return _pairs_to_votes(merged)
+    return pairs_to_votes(reduce_pairs(as_writes.unionByName(batch), first="first_ts"))
 
 
 def _contribution(direction: Column) -> list[Column]:
@@ -175,27 +175,28 @@ def merge_with_deltas(stored: DataFrame, writes: DataFrame) -> tuple[DataFrame,
     older than the stored winner changes nothing.  Only touched pairs are read
     from the stored votes (a semi join), not the whole log.
     """
-    batch_pairs = _reduce_pairs(writes).select(
-        *PAIR, F.col("w").alias("bw"), F.col("created_at").alias("b_first")
+    batch_pairs = reduce_pairs(writes).select(
+        *PAIR, F.struct("vote", "seq", "updated_at", "_order").alias("bw"),
+        F.col("created_at").alias("b_first"),
     )
     old = stored.select(
         *PAIR,
         F.struct(
-            F.col("updated_at").alias("ts"), "seq", F.col("direction").alias("vote")
+            F.col("direction").alias("vote"), "seq", "updated_at",
+            write_order(F.col("updated_at"), F.col("seq")).alias("_order"),
         ).alias("ow"),
         F.col("created_at").alias("o_first"),
     )
+    newer = F.col("ow").isNull() | (F.col("bw._order") > F.col("ow._order"))
     touched = batch_pairs.join(old, PAIR, "left").select(
         *PAIR,
         F.col("ow"),
-        F.when(F.col("ow").isNull() | (F.col("bw") > F.col("ow")), F.col("bw"))
-        .otherwise(F.col("ow"))
-        .alias("w"),
+        F.when(newer, F.col("bw")).otherwise(F.col("ow")).alias("w"),
         F.least("b_first", "o_first").alias("created_at"),
-    )
-    changed = _pairs_to_votes(touched)
+    ).select(*PAIR, "ow", "created_at", "w.vote", "w.seq", "w.updated_at")
+    changed = pairs_to_votes(touched)
     old_c = _contribution(F.col("ow.vote"))
-    new_c = _contribution(F.col("w.vote"))
+    new_c = _contribution(F.col("vote"))
     deltas = touched.groupBy("post_id").agg(
         F.sum(new_c[0] - old_c[0]).alias("d_score"),
         F.sum(new_c[1] - old_c[1]).alias("d_up"),

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from agora.functions.directions import direction_valid, direction_vote
 from agora.operators.cards import FEED_COLUMNS, post_cards
 from agora.operators.feeds import feed
-from agora.operators.votes import PAIR, REJECT_COLUMNS, TALLY_COLUMNS
+from agora.operators.votes import PAIR, REJECT_COLUMNS, TALLY_COLUMNS, pairs_to_votes, reduce_pairs
 from agora.schemas import VOTES
 from agora.streaming import sinks
 
@@ -52,19 +52,14 @@ def valid_vote_writes(stream: DataFrame, users: DataFrame, posts: DataFrame) ->
         .join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
         .select(
             *PAIR, "ts", "seq",
-            direction_vote(F.col("direction")).cast("int").alias("vote"),
+            direction_vote(F.col("direction")).alias("vote"),
         )
     )
 
 
 def pair_winners(stream: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     """Streaming vote state: per pair the winning write and the earliest ``ts``."""
-    return valid_vote_writes(stream, users, posts).groupBy(*PAIR).agg(
-        F.max(F.struct("ts", "seq", "vote")).alias("w"), F.min("ts").alias("created_at")
-    ).select(
-        *PAIR, F.col("w.vote").cast("tinyint").alias("direction"), "created_at",
-        F.col("w.ts").alias("updated_at"), F.col("w.seq").alias("seq"),
-    )
+    return pairs_to_votes(reduce_pairs(valid_vote_writes(stream, users, posts)))
 
 
 def previous_winners(spark: SparkSession, out: str, changed: DataFrame, batch_id: int) -> DataFrame:
