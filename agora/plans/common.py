@@ -19,14 +19,17 @@ def load(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
 
 
-def reduced_votes(spark: SparkSession, root: str, run: str | None = None) -> tuple[DataFrame, DataFrame]:
+def reduced_votes(
+    spark: SparkSession, root: str, run: str | None = None, keep_rejected: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Vote state and quarantine of the log under ``root``; written to ``run``
     when given (and then read back), else left lazy."""
     t = load(spark, root, "vote_log", "users", "posts")
     votes, rejected = reduce_votes(t["vote_log"], t["users"], t["posts"])
     if run:
         votes = write_table(votes, f"{run}/votes")
-        rejected = write_table(rejected, f"{run}/rejected_votes")
+        if keep_rejected:
+            rejected = write_table(rejected, f"{run}/rejected_votes")
     return votes, rejected
 
 

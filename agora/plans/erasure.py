@@ -15,11 +15,85 @@ from pyspark.sql import functions as F
 from agora.operators import erasure, feeds, sessions
 from agora.operators.cards import FEED_COLUMNS, cards_from_votes
 from agora.plans.common import load, reduced_votes, run_dir
+from agora.plans.sessions import SESSION_EVENTS_SQL
+from agora.plans.votes import VALID_VOTES_SQL
 from agora.runtime import work_root, write_table
 from agora.sources import snapshots
 
 SMALL_COMMUNITY_SHARE = 0.01
 
+_NULLS = "CAST(NULL AS BIGINT)"
+_NO_TOKEN = "CAST(NULL AS VARCHAR)"
+
+# Users with a vote write for a post id that names no post.
+_GONE_USERS_SQL = r"""
+gone AS (
+  SELECT DISTINCT user_id AS id FROM vote_log
+  WHERE post_id IS NOT NULL AND user_id IS NOT NULL AND post_id NOT IN (SELECT id FROM posts)
+    AND user_id IN (SELECT id FROM users)
+)
+"""
+
+DELETE_USERS_SQL = "WITH " + VALID_VOTES_SQL + ", " + SESSION_EVENTS_SQL + ", " + _GONE_USERS_SQL + f""",
+open_now AS (SELECT token, user_id FROM events WHERE valid_open AND since_close = 1 AND closed_later = 0)
+SELECT 'users' AS table_name, id, {_NULLS} AS user_id, {_NULLS} AS post_id, {_NO_TOKEN} AS token,
+       'deleted' AS action FROM users WHERE id IN (SELECT id FROM gone)
+UNION ALL SELECT 'sessions', {_NULLS}, user_id, {_NULLS}, token, 'deleted'
+  FROM open_now WHERE user_id IN (SELECT id FROM gone)
+UNION ALL SELECT 'votes', {_NULLS}, user_id, post_id, {_NO_TOKEN}, 'deleted'
+  FROM state WHERE user_id IN (SELECT id FROM gone)
+UNION ALL SELECT 'posts', id, user_id, {_NULLS}, {_NO_TOKEN}, 'author_cleared'
+  FROM posts WHERE user_id IN (SELECT id FROM gone)
+UNION ALL SELECT 'comments', id, user_id, post_id, {_NO_TOKEN}, 'author_cleared'
+  FROM comments WHERE user_id IN (SELECT id FROM gone)
+"""
+
+
+def _delete_posts_sql(gone_posts: str) -> str:
+    return f"""
+SELECT 'posts' AS table_name, id, user_id, {_NULLS} AS post_id, {_NO_TOKEN} AS token, 'deleted' AS action
+  FROM posts WHERE id IN (SELECT id FROM {gone_posts})
+UNION ALL SELECT 'votes', {_NULLS}, user_id, post_id, {_NO_TOKEN}, 'deleted'
+  FROM state WHERE post_id IN (SELECT id FROM {gone_posts})
+UNION ALL SELECT 'comments', id, user_id, post_id, {_NO_TOKEN}, 'deleted'
+  FROM comments WHERE post_id IN (SELECT id FROM {gone_posts})
+"""
+
+
+DELETE_POSTS_SQL = "WITH " + VALID_VOTES_SQL + r""",
+gone AS (
+  SELECT id FROM posts WHERE community_id IS NOT NULL AND community_id NOT IN (SELECT id FROM communities)
+)
+""" + _delete_posts_sql("gone")
+
+DELETE_COMMUNITIES_SQL = "WITH " + VALID_VOTES_SQL + r""",
+gone_communities AS (
+  SELECT c.id FROM communities c
+  WHERE (SELECT count(*) FROM posts p WHERE p.community_id = c.id) < (SELECT count(*) FROM posts) * 0.01
+),
+gone AS (SELECT id FROM posts WHERE community_id IN (SELECT id FROM gone_communities))
+""" + f"""SELECT 'communities' AS table_name, id, {_NULLS} AS user_id, {_NULLS} AS post_id,
+       {_NO_TOKEN} AS token, 'deleted' AS action FROM gone_communities
+UNION ALL
+""" + _delete_posts_sql("gone")
+
+FEED_TOP_AFTER_USER_DELETION_SQL = "WITH " + VALID_VOTES_SQL + ", " + _GONE_USERS_SQL + r""",
+cards AS (
+  SELECT p.id, p.title, p.url, p.created_at,
+         CAST(coalesce(sum(s.direction), 0) AS BIGINT) AS vote_score,
+         CAST(count(*) FILTER (WHERE s.direction = 1) AS BIGINT) AS num_upvotes,
+         CAST(count(*) FILTER (WHERE s.direction = -1) AS BIGINT) AS num_downvotes,
+         u.id AS user_id, u.username, c.id AS community_id, c.name AS community_name
+  FROM posts p
+  JOIN users u ON p.user_id = u.id AND u.id NOT IN (SELECT id FROM gone)
+  JOIN communities c ON p.community_id = c.id
+  LEFT JOIN state s ON s.post_id = p.id AND s.user_id NOT IN (SELECT id FROM gone)
+  GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY vote_score DESC, id) AS INTEGER) AS rank, *
+FROM cards ORDER BY vote_score DESC, id LIMIT 25
+"""
+
 
 def users_voting_unknown_posts(spark: SparkSession, root: str) -> DataFrame:
     """``user_id`` of users with a vote write for a post id that names no post."""
@@ -56,7 +130,7 @@ def posts_of_missing_communities(spark: SparkSession, root: str) -> DataFrame:
 
 def _current(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
     t = load(spark, root, "users", "communities", "posts", "comments", "session_log")
-    votes, _ = reduced_votes(spark, root, run)
+    votes, _ = reduced_votes(spark, root, run, keep_rejected=False)
     t["votes"] = votes
     t["sessions"] = write_table(sessions.open_sessions(t["session_log"], t["users"]), f"{run}/sessions")
     return t
