@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -42,21 +42,17 @@ def write_snapshot(
     entries = []
     for name, df in tables.items():
         path = f"{folder}/{name}"
-        writer = df.write.mode("errorifexists")
+        # Row count and highest id are gathered while the table is written.
+        stats = Observation(f"snapshot_{name}")
+        high = F.max("id") if "id" in df.columns else F.lit(None).cast("long")
+        observed = df.observe(stats, F.count(F.lit(1)).alias("rows"), high.alias("max_id"))
+        writer = observed.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
-        written = spark.read.parquet(path)
-        has_id = "id" in written.columns
-        stats = written.agg(
-            F.count(F.lit(1)).alias("rows"),
-            (F.max("id") if has_id else F.lit(None).cast("long")).alias("max_id"),
-        ).first()
-        carried = (carried_max_ids or {}).get(name)
-        high = max(x for x in (stats["max_id"], carried) if x is not None) if (
-            stats["max_id"] is not None or carried is not None
-        ) else None
-        entries.append((name, stats["rows"], high, path))
+        metrics = stats.get
+        candidates = [m for m in (metrics["max_id"], (carried_max_ids or {}).get(name)) if m is not None]
+        entries.append((name, metrics["rows"], max(candidates) if candidates else None, path))
     spark.createDataFrame(entries, MANIFEST).coalesce(1).write.parquet(f"{folder}/_manifest")
     return folder
 
