@@ -95,3 +95,15 @@ def test_erasures_leave_no_references(spark, data_dir):
     assert all(r["post_id"] in left or r["post_id"] not in {p["id"] for p in t["posts"].collect()}
                for r in new["comments"].where(F.col("post_id").isNotNull()).collect())
     assert changes.where("table_name = 'communities'").count() == 1
+
+
+def test_seed_communities_load_and_ingest(spark, data_dir):
+    from agora.sources.seed import ingest_seed, seed_communities
+
+    seeds = seed_communities(spark)
+    assert seeds.count() == 7 and seeds.select("name").distinct().count() == 7
+    empty = spark.createDataFrame([], seeds.schema)
+    fresh = ingest_seed(spark, empty).collect()
+    assert [r["id"] for r in sorted(fresh, key=lambda r: r["seq"])] == list(range(1, 8))
+    again = ingest_seed(spark, seeds).collect()
+    assert {r["reason"] for r in again} == {"duplicate"}
