@@ -62,11 +62,31 @@ def pair_winners(stream: DataFrame, users: DataFrame, posts: DataFrame) -> DataF
     return pairs_to_votes(reduce_pairs(valid_vote_writes(stream, users, posts)))
 
 
+def votes_so_far(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Vote change rows (with ``batch_id``) of all batches below ``before``: the
+    newest compacted base below it plus the batch folders after that base."""
+    base = sinks.latest_version(spark, f"{out}/vote_base", before=before)
+    changes = sinks.read_batches(spark, f"{out}/vote_changes", VOTE_SCHEMA)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < F.lit(before))
+    if base is None:
+        return changes
+    folded = sinks.read_version(spark, f"{out}/vote_base", VOTE_SCHEMA, base).withColumn(
+        "batch_id", F.lit(base).cast(LongType())
+    )
+    return folded.unionByName(changes.where(F.col("batch_id") > F.lit(base)))
+
+
+def latest_per_pair(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy(*PAIR).agg(
+        F.max_by(F.struct(*[c for c in VOTE_SCHEMA.names if c not in PAIR]), "batch_id").alias("v")
+    )
+    return latest.select(*PAIR, "v.*")
+
+
 def previous_winners(spark: SparkSession, out: str, changed: DataFrame, batch_id: int) -> DataFrame:
     """``user_id, post_id, old_vote`` of the changed pairs before ``batch_id``."""
-    earlier = sinks.read_batches(spark, f"{out}/vote_changes", VOTE_SCHEMA).where(
-        F.col("batch_id") < F.lit(batch_id)
-    )
+    earlier = votes_so_far(spark, out, before=batch_id)
     return (
         earlier.join(changed.select(*PAIR), PAIR, "left_semi")
         .groupBy(*PAIR)
@@ -74,6 +94,14 @@ def previous_winners(spark: SparkSession, out: str, changed: DataFrame, batch_id
     )
 
 
+def compact_vote_changes(spark: SparkSession, out: str, through_batch: int) -> DataFrame:
+    """Fold every change batch up to ``through_batch`` (already committed) into
+    one base version holding the latest row per pair, so later lookups and
+    readers scan the base plus the few batches after it."""
+    folded = latest_per_pair(votes_so_far(spark, out, before=through_batch + 1))
+    return sinks.write_version(folded, f"{out}/vote_base", through_batch)
+
+
 def _contribution(vote: Column) -> list[Column]:
     v = F.coalesce(vote, F.lit(0)).cast(LongType())
     return [v, (v == 1).cast(LongType()), (v == -1).cast(LongType())]
@@ -102,11 +130,7 @@ def add_deltas(tallies: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 def current_votes(spark: SparkSession, out: str) -> DataFrame:
     """Vote state: per pair, the row of its latest batch of changes."""
-    changes = sinks.read_batches(spark, f"{out}/vote_changes", VOTE_SCHEMA)
-    latest = changes.groupBy(*PAIR).agg(
-        F.max_by(F.struct(*[c for c in VOTE_SCHEMA.names if c not in PAIR]), "batch_id").alias("v")
-    )
-    return latest.select(*PAIR, "v.*")
+    return latest_per_pair(votes_so_far(spark, out))
 
 
 def current_tallies(spark: SparkSession, out: str) -> DataFrame:
