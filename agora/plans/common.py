@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agora.operators.cards import cards_from_votes
 from agora.operators.votes import reduce_votes
@@ -33,11 +34,25 @@ def reduced_votes(
     return votes, rejected
 
 
-def cards(spark: SparkSession, root: str, votes: DataFrame | None = None) -> DataFrame:
-    t = load(spark, root, "posts", "users", "communities")
+def cards(
+    spark: SparkSession, root: str, votes: DataFrame | None = None, post_ids: DataFrame | None = None
+) -> DataFrame:
+    """Cards of all posts, or only of ``post_ids`` (column ``id``).
+
+    With ids, both the posts and the vote log are semi-joined to them first,
+    so only the chosen posts' votes are reduced and tallied.
+    """
+    t = load(spark, root, "posts", "users", "communities", "vote_log")
+    posts = t["posts"]
+    if post_ids is not None:
+        wanted = post_ids.select("id").where(F.col("id").isNotNull()).distinct()
+        posts = posts.join(wanted, "id", "left_semi")
     if votes is None:
-        votes, _ = reduced_votes(spark, root)
-    return cards_from_votes(t["posts"], t["users"], t["communities"], votes)
+        log = t["vote_log"]
+        if post_ids is not None:
+            log = log.join(wanted.withColumnRenamed("id", "post_id"), "post_id", "left_semi")
+        votes, _ = reduce_votes(log, t["users"], t["posts"])
+    return cards_from_votes(posts, t["users"], t["communities"], votes)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

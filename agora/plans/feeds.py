@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.names import name_key
 from agora.functions.paths import requested_community_name
 from agora.functions.text import markdown_html, with_expanded
 from agora.operators import feeds
@@ -146,9 +147,15 @@ def community_feed(
     sort = feeds.check_sort(sort)
     if name is None:
         name = most_requested_community(spark, root)
-    t = load(spark, root, "communities")
+    t = load(spark, root, "communities", "posts")
+    chosen = t["communities"].where(name_key(F.col("name")) == name_key(F.lit(name)))
+    # Only posts of the chosen communities, and only their votes, are tallied.
+    post_ids = t["posts"].join(
+        chosen.select(F.col("id").alias("community_id")), "community_id", "left_semi"
+    ).select("id")
     return feeds.community_feed(
-        cards(spark, root), t["communities"], name, sort, as_of or DEFAULT_AS_OF, columns=FEED_COLUMNS
+        cards(spark, root, post_ids=post_ids), t["communities"], name, sort,
+        as_of or DEFAULT_AS_OF, columns=FEED_COLUMNS,
     )
 
 
