@@ -153,12 +153,17 @@ def start_vote_state(
     checkpoint: str,
     communities: DataFrame | None = None,
     trigger: dict | None = None,
+    compact_every: int | None = 100,
 ):
     """Run the live vote job with tallies; with ``communities`` it also
-    republishes the top feed after every micro-batch.  Returns the query."""
+    republishes the top feed after every micro-batch.  Every ``compact_every``
+    batches the committed change batches are folded into a base version.
+    Returns the query."""
     spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_vote_changes(spark, out, batch_id - 1)
         changed = sinks.write_batch(batch, f"{out}/vote_changes", batch_id)
         deltas = tally_deltas(changed, previous_winners(spark, out, changed, batch_id))
         before = sinks.latest_version(spark, f"{out}/tallies", before=batch_id)
