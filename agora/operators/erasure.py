@@ -39,10 +39,14 @@ def _change(df: DataFrame, table: str, action: str, **cols: Column) -> DataFrame
 
 
 def _ids(ids: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Distinct erased ids that exist in ``table`` as column ``key``."""
+    """Distinct erased ids that exist in ``table`` as column ``key``.
+
+    The set feeds every change and every new table, so it is computed once and
+    pinned with a reliable checkpoint instead of being recomputed per use.
+    """
     existing = table.select(F.col("id").alias(key))
     chosen = ids.select(F.col(ids.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return bounded_broadcast(chosen.join(existing, key, "left_semi"))
+    return bounded_broadcast(chosen.join(existing, key, "left_semi").checkpoint())
 
 
 def delete_users(
@@ -123,7 +127,7 @@ def delete_communities(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     gone = _ids(community_ids, communities, "community_id")
     gone_posts = bounded_broadcast(
-        posts.join(gone, "community_id", "left_semi").select(F.col("id").alias("post_id"))
+        posts.join(gone, "community_id", "left_semi").select(F.col("id").alias("post_id")).checkpoint()
     )
     changes, tables = _delete_post_set(gone_posts, posts, votes, comments)
     changes.insert(0, _change(
