@@ -28,44 +28,79 @@ GUARDED_ACTIONS = [
 LOGIN_PATH = "/auth/login"
 
 
-def session_events(log: DataFrame, users: DataFrame) -> DataFrame:
+def session_events(log: DataFrame, users: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every distinct row with its ``outcome``: started, in_use (an open while a
     session is open), unknown_user, closed (a close that ended a session) or noop
     (a close with nothing open); ``open_at_end`` marks a start never closed.
 
-    ``valid_so_far`` counts valid opens up to each row; its value at the latest
-    earlier close says how many of them came before that close, so the
-    difference counts valid opens since the token was last closed.  All frames
-    share one partitioning and order, so the log is shuffled once by token.
+    The log is range-partitioned by ``(token, seq)`` and pinned, so a token with
+    a huge log spans several partitions instead of one task.  Each segment (one
+    token inside one partition) is replayed locally with running counts; a
+    segment's summary says whether it closes and which open it leaves running,
+    and a small window over those summaries hands each segment the session open
+    when it begins.  Every close leaves the token closed, so an open starts a
+    session exactly when nothing is open before it.
     """
+    spark = log.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_known"))
     is_open = F.col("action") == F.lit("open")
     is_close = F.col("action") == F.lit("close")
-    ev = (
+    rows = (
         left_join_on_key(log.dropDuplicates(["seq"]), known, "user_id")
         .withColumn("valid_open", is_open & F.col("user_known").isNotNull())
+        .withColumn("is_close", is_close)
         # open sorts before close at equal seq
         .withColumn("close_last", F.when(is_open, 0).otherwise(1))
+        .repartitionByRange(n, "token", "seq", "close_last")
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
-    order = Window.partitionBy("token").orderBy("seq", "close_last")
-    upto_here = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
-    ev = ev.withColumn("valid_so_far", F.sum(F.col("valid_open").cast("long")).over(upto_here))
-    at_last_close = F.max(F.when(is_close, F.col("valid_so_far"))).over(before)
-    since_close = F.col("valid_so_far") - F.coalesce(at_last_close, F.lit(0).cast("long"))
-    closed_later = F.coalesce(F.max(is_close.cast("int")).over(after), F.lit(0)) == 1
-    ev = ev.withColumn("since_close", since_close).withColumn("closed_later", closed_later)
+    segment = Window.partitionBy("_range", "token").orderBy("seq", "close_last")
+    upto_here = segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = segment.rowsBetween(Window.unboundedPreceding, -1)
+    after = segment.rowsBetween(1, Window.unboundedFollowing)
+    rows = rows.withColumn("valid_so_far", F.sum(F.col("valid_open").cast("long")).over(upto_here))
+    at_last_close = F.max(F.when(F.col("is_close"), F.col("valid_so_far"))).over(before)
+    rows = (
+        rows.withColumn("closed_before", at_last_close.isNotNull())
+        .withColumn("since_close", F.col("valid_so_far") - F.coalesce(at_last_close, F.lit(0).cast("long")))
+        .withColumn("closed_after", F.coalesce(F.max(F.col("is_close").cast("int")).over(after), F.lit(0)) == 1)
+    )
+    # First valid open since the segment's last close (or its start), still open at its end.
+    leaves_open = F.col("valid_open") & (F.col("since_close") == 1) & ~F.col("closed_after")
+    summaries = rows.groupBy("_range", "token").agg(
+        F.max(F.col("is_close").cast("int")).alias("closes"),
+        F.max(F.when(leaves_open, F.struct("seq", "user_id", "ts"))).alias("left_open"),
+    )
+    by_range = Window.partitionBy("token").orderBy("_range")
+    epoch = F.sum("closes").over(by_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summaries = summaries.withColumn("epoch", epoch)
+    in_epoch = Window.partitionBy("token", "epoch").orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    summaries = summaries.withColumn("running", F.first("left_open", ignorenulls=True).over(in_epoch))
+    carried = summaries.select(
+        "_range", "token",
+        F.lag("running").over(by_range).alias("open_before"),
+        F.coalesce(
+            F.max("closes").over(by_range.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)
+        ).alias("closes_later"),
+    )
+    rows = rows.join(carried, ["_range", "token"])
+    nothing_open = F.col("closed_before") | F.col("open_before").isNull()
     outcome = (
         F.when(is_open & ~F.col("valid_open"), F.lit("unknown_user"))
-        .when(F.col("valid_open") & (F.col("since_close") == 1), F.lit("started"))
+        .when(F.col("valid_open") & (F.col("since_close") == 1) & nothing_open, F.lit("started"))
         .when(F.col("valid_open"), F.lit("in_use"))
-        .when(F.col("since_close") > 0, F.lit("closed"))
+        .when((F.col("since_close") > 0) | ~nothing_open, F.lit("closed"))
         .otherwise(F.lit("noop"))
     )
-    return ev.withColumn("outcome", outcome).select(
+    return rows.withColumn("outcome", outcome).select(
         "seq", "ts", "action", "user_id", "token", "outcome",
-        ((F.col("outcome") == "started") & ~F.col("closed_later")).alias("open_at_end"),
+        (
+            (F.col("outcome") == "started") & ~F.col("closed_after") & (F.col("closes_later") == 0)
+        ).alias("open_at_end"),
     )
 
 

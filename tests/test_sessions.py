@@ -63,3 +63,24 @@ def test_made_up_log(spark):
     _check(spark, log, users)
     got = {r["token"]: r["opened_seq"] for r in open_sessions(log, users).collect()}
     assert got == {"t1": 4, "t2": 7}
+
+
+def test_hot_token_split_across_partitions(spark):
+    import random
+
+    # Made-up log: one token holds most rows, so range partitioning splits it.
+    rnd = random.Random(7)
+    users = spark.createDataFrame([(i, f"u{i}") for i in range(1, 6)], "id bigint, username string")
+    rows, seq = [], 0
+    for token, count in (("hot", 400), ("a", 5), ("b", 7), ("zz", 3)):
+        for _ in range(count):
+            seq += rnd.randint(1, 3)
+            action = rnd.choice(["open", "open", "close"])
+            user = rnd.choice([1, 2, 3, 9, None]) if action == "open" else None
+            rows.append((seq, f"2024-01-01 00:{seq // 60 % 60:02d}:{seq % 60:02d}", action, user, token))
+    rnd.shuffle(rows)
+    log = spark.createDataFrame(rows, "seq bigint, ts string, action string, user_id bigint, token string")
+    log = log.selectExpr("seq", "cast(ts as timestamp_ntz) as ts", "action", "user_id", "token")
+    ranges = log.repartitionByRange(8, "token", "seq").selectExpr("spark_partition_id() as p", "token")
+    assert ranges.where("token = 'hot'").select("p").distinct().count() > 1
+    _check(spark, log, users)
