@@ -1,11 +1,17 @@
 """Physical plan shapes the jobs rely on at scale."""
 
+import contextlib
+import io
+
 from agora.plans import feeds, pages
 from agora.plans.common import load
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_front_page_is_a_top_k_not_a_sort(spark, data_dir):
