@@ -172,8 +172,9 @@ def merge_with_deltas(stored: DataFrame, writes: DataFrame) -> tuple[DataFrame,
     ``changed`` holds the new winners of the pairs the writes touch; ``deltas``
     holds per post the change of score and counts they cause: a flip moves the
     score by two, a retraction removes its vote from the counts, and a write
-    older than the stored winner changes nothing.  Only touched pairs are read
-    from the stored votes (a semi join), not the whole log.
+    older than the stored winner changes nothing.  The batch is reduced per pair
+    first, and only those pairs are matched against the stored votes; the raw
+    log is never read again.
     """
     batch_pairs = reduce_pairs(writes).select(
         *PAIR, F.struct("vote", "seq", "updated_at", "_order").alias("bw"),
