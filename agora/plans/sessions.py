@@ -186,9 +186,10 @@ def resolve_community_names(spark: SparkSession, root: str) -> DataFrame:
 def requested_community_feeds(spark: SparkSession, root: str) -> DataFrame:
     """The newest 25 cards of every community requested by name."""
     resolved = community_requests(spark, root).where(F.col("community_id").isNotNull())
-    wanted = resolved.select("community_id").distinct()
-    chosen = cards(spark, root).join(bounded_broadcast(wanted), "community_id", "left_semi")
-    newest = top_per_community(chosen, "new")
+    wanted = bounded_broadcast(resolved.select("community_id").distinct())
+    # Only posts of requested communities, and only their votes, are tallied.
+    post_ids = load(spark, root, "posts")["posts"].join(wanted, "community_id", "left_semi").select("id")
+    newest = top_per_community(cards(spark, root, post_ids=post_ids), "new")
     return resolved.join(newest, "community_id").select(
         "name", "rank", F.col("id").alias("post_id"), "vote_score"
     )
