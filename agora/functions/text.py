@@ -8,9 +8,10 @@ unknown ones are put back with their colons, and the pieces are zipped back
 together.  The dictionary is a map literal built from the shortcode table,
 whose size is checked before it is inlined into the plan.
 
-Markdown: raw HTML is escaped first, then blank-line separated paragraphs
-become ``<p>`` blocks, single line breaks ``<br>``, and inline code, strong,
-emphasis and http(s) links are rendered; shortcodes are expanded last, as the
+Markdown: raw HTML is escaped first, then each blank-line separated block
+becomes a heading (``#`` to ``######``), a bullet list (every line starting
+with ``-``, ``*`` or ``+``) or a ``<p>`` paragraph with ``<br>`` line breaks,
+and inline code, strong, emphasis and http(s) links are rendered; shortcodes are expanded last, as the
 forum does.
 """
 
@@ -97,6 +98,30 @@ def _inline(text: Column) -> Column:
     return out
 
 
+# A heading block: one line of 1 to 6 '#' then a space.
+HEADING = r"^(#{1,6}) +([^\n]*)$"
+# A list block: every line starts with '-', '*' or '+' and a space.
+BULLETS = r"^([-*+] +[^\n]*)(\n[-*+] +[^\n]*)*$"
+
+
+def _block(block: Column) -> Column:
+    """One blank-line separated block as a heading, a bullet list or a paragraph."""
+    level = F.length(F.regexp_extract(block, HEADING, 1)).cast("string")
+    heading = F.concat(
+        F.lit("<h"), level, F.lit(">"), _inline(F.regexp_extract(block, HEADING, 2)),
+        F.lit("</h"), level, F.lit(">"),
+    )
+    items = F.transform(
+        F.split(block, r"\n", -1),
+        lambda line: F.concat(F.lit("<li>"), _inline(F.regexp_replace(line, r"^[-*+] +", "")), F.lit("</li>")),
+    )
+    bullets = F.concat(F.lit("<ul>"), F.array_join(items, ""), F.lit("</ul>"))
+    paragraph = F.concat(
+        F.lit("<p>"), F.regexp_replace(_inline(block), r"[ \t]*\n", "<br>\n"), F.lit("</p>")
+    )
+    return F.when(block.rlike(HEADING), heading).when(block.rlike(BULLETS), bullets).otherwise(paragraph)
+
+
 def markdown_html(text: Column) -> Column:
     """Markdown subset to HTML with raw HTML escaped; null stays null."""
     normalized = F.regexp_replace(escape_html(text), r"\r\n?", "\n")
@@ -104,12 +129,7 @@ def markdown_html(text: Column) -> Column:
         F.split(F.trim(normalized, F.lit("\n")), r"\n[ \t]*\n+", -1),
         lambda b: F.length(F.trim(b)) > 0,
     )
-    paragraphs = F.transform(
-        blocks,
-        lambda b: F.concat(
-            F.lit("<p>"), F.regexp_replace(_inline(F.trim(b)), r"[ \t]*\n", "<br>\n"), F.lit("</p>")
-        ),
-    )
+    paragraphs = F.transform(blocks, lambda b: _block(F.trim(b)))
     return F.when(text.isNotNull(), F.array_join(paragraphs, "\n"))
 
 

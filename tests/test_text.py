@@ -89,3 +89,13 @@ def test_large_dictionary_takes_the_join(spark, data_dir):
     inlined = with_expanded(posts, "id", F.col("title"), table, "out").select("id", "out")
     joined = with_expanded(posts, "id", F.col("title"), table, "out", max_codes=10).select("id", "out")
     assert sorted(inlined.collect()) == sorted(joined.collect())
+
+
+def test_markup_headings_and_lists(spark):
+    df = spark.createDataFrame([("## Title *x*\n\n- one\n- **two**\n\nplain\nline",)], "t string")
+    codes = shortcode_map(spark.createDataFrame([], "code string, glyph string"))
+    html = df.select(render_markup(F.col("t"), codes)).first()[0]
+    assert html == (
+        "<h2>Title <em>x</em></h2>\n<ul><li>one</li><li><strong>two</strong></li></ul>\n"
+        "<p>plain<br>\nline</p>"
+    )
