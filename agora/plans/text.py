@@ -9,6 +9,33 @@ from agora.functions.text import markdown_html, with_expanded
 from agora.plans.common import load
 
 
+def _expansion_sql(table: str, column: str, out: str) -> str:
+    """Shortcode expansion stated in SQL: split the text between matches, look
+    each code up, and join the pieces back in order."""
+    return rf"""
+WITH parts AS (
+  SELECT id, {column} AS body,
+         string_split_regex({column}, ':[A-Za-z0-9_+\-]+:') AS pieces,
+         regexp_extract_all({column}, ':([A-Za-z0-9_+\-]+):', 1) AS codes
+  FROM {table}
+),
+found AS (
+  SELECT id, unnest(codes) AS code, generate_subscripts(codes, 1) AS i FROM parts
+),
+replaced AS (
+  SELECT f.id, string_agg(coalesce(s.glyph, ':' || f.code || ':') || p.pieces[f.i + 1], '' ORDER BY f.i) AS tail
+  FROM found f JOIN parts p ON p.id = f.id LEFT JOIN shortcodes s ON s.code = f.code
+  GROUP BY f.id
+)
+SELECT p.id, CASE WHEN p.body IS NULL THEN NULL ELSE p.pieces[1] || coalesce(r.tail, '') END AS {out}
+FROM parts p LEFT JOIN replaced r ON r.id = p.id
+"""
+
+
+EXPAND_TITLE_SHORTCODES_SQL = _expansion_sql("posts", "title", "title_expanded")
+EXPAND_COMMENT_SHORTCODES_SQL = _expansion_sql("comments", "text", "text_expanded")
+
+
 def _shortcodes(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "shortcodes")["shortcodes"]
 
