@@ -85,16 +85,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The maximal runs of kept bytes within each text.
+# Letters, digits and all beyond ASCII are word characters; A to Z count as lower case.
+WORD_BYTES = np.zeros(256, np.uint8)
+WORD_BYTES[48:58], WORD_BYTES[97:123], WORD_BYTES[128:] = np.arange(48, 58), np.arange(97, 123), np.arange(128, 256)
+WORD_BYTES[65:91] = np.arange(97, 123)
 
-    ``kept`` maps each byte value to the value it counts as, 0 for separators.
-    Returns each word's hash, and for the texts the ``n + 1`` offsets into the
-    words, and each word's first byte.
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs of word characters within each text.
+
+    Returns each word's hash, the ``n + 1`` offsets of the texts into the words, and
+    the bytes at which each word starts and ends.
     """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
-    seen = kept[data]
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    seen = WORD_BYTES[data]
     inside = seen != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -107,4 +112,4 @@ def words(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tuple[np.n
     stops[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     hashes = SubstringHashes(BYTE_VALUES[seen]).of(starts, ends)
-    return hashes, np.searchsorted(starts, offsets), starts
+    return hashes, np.searchsorted(starts, offsets), starts, ends

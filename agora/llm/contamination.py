@@ -22,11 +22,6 @@ from agora.llm import arrays
 WINDOW = 10  # words that must agree; a shorter item must agree as a whole
 BLOCK_BYTES = 32 << 20  # benchmark text that is sent to the tasks at once
 
-# Letters, digits and all beyond ASCII are word characters; A to Z count as lower case.
-_KEPT = np.zeros(256, np.uint8)
-_KEPT[48:58], _KEPT[97:123], _KEPT[128:] = np.arange(48, 58), np.arange(97, 123), np.arange(128, 256)
-_KEPT[65:91] = np.arange(97, 123)
-
 MATCHES = "array<struct<item_id: string, first_word: int, n_words: int>>"
 
 
@@ -46,7 +41,7 @@ class TestSuffixes:
     def of(cls, items: list[tuple[str, str]], window: int = WINDOW) -> TestSuffixes:
         data, offsets = arrays.text_bytes(pa.array([text for _, text in items], pa.string()))
         found = [
-            arrays.words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], _KEPT)[:2]
+            arrays.words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[:2]
             for a, b in arrays.blocks(offsets)
         ]
         texts = [hashes[a:b] for hashes, ends in found for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -76,7 +71,7 @@ class TestSuffixes:
         data, offsets = arrays.text_bytes(column)
         numbers, ends, done = [], [np.zeros(1, np.int64)], 0
         for a, b in arrays.blocks(offsets):
-            hashes, stops, _ = arrays.words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], _KEPT)
+            hashes, stops, *_ = arrays.words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             place = np.minimum(np.searchsorted(self.vocabulary, hashes), max(0, len(self.vocabulary) - 1))
             known = self.vocabulary[place] == hashes if len(self.vocabulary) else np.zeros(len(hashes), bool)
             numbers.append(np.where(known, place + 1, 0).astype(np.int32))

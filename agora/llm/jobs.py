@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, contamination, simhash, token_files
+from agora.llm import bpe, contamination, html_text, simhash, token_files, toxicity
 from agora.runtime import new_run_dir
 
 
@@ -85,3 +85,23 @@ def near_duplicate_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         _table(spark, root, "documents"), new_run_dir(spark, "near-duplicates"), shingle=3, max_bits=2
     )
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def unseen_fold(document: str = "doc_id") -> Column:
+    """True for the fifth of all keys whose labels no model may learn from."""
+    return F.crc32(F.col(document).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document, by a model that leaves a fifth of the labels for testing."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.fit_toxicity(documents, labels.where(~unseen_fold()))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", unseen_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    found = html_text.extract_text(_table(spark, root, "pages"), new_run_dir(spark, "page-texts"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
