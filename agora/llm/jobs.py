@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, contamination, html_text, simhash, token_files, toxicity
+from agora.llm import bpe, contamination, html_text, quality, simhash, token_files, toxicity, warc
 from agora.runtime import new_run_dir
 
 
@@ -105,3 +105,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page."""
     found = html_text.extract_text(_table(spark, root, "pages"), new_run_dir(spark, "page-texts"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are worth training on, with the figures behind it."""
+    return quality.judge_quality(_table(spark, root, "documents"), new_run_dir(spark, "quality"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every web page, read all records back, and list what they hold."""
+    index = warc.write_archives(_table(spark, root, "pages"), new_run_dir(spark, "archives"))
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

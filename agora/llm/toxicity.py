@@ -172,6 +172,9 @@ def fit_toxicity(
         return None
     ordinary, other = (pa.array(sorted(x.to_pylist(), key=hash_order), pa.string()) for x in split)
     model = _model(ordinary, other, order)
+    # Much more text of one class would turn its rare sequences into evidence.
+    most = 2 * min(len(ordinary), len(other))
+    ordinary, other = ordinary[:most], other[:most]
     # Every part is compared by a model of the others, as unseen texts will be.
     seen, labelled = [], []
     for part in range(FOLDS):
