@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, contamination, html_text, quality, simhash, token_files, toxicity, warc
+from agora.llm import bpe, contamination, html_text, lm_scores, quality, repeats, simhash, token_files, toxicity, warc
 from agora.runtime import new_run_dir
 
 
@@ -16,13 +16,14 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """A file of the tokenizers that the environment variable ``TOKENIZER_DIR`` locates."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode its ids, and give digests of both."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     tokens = bpe.encode_texts(_table(spark, root, "documents"), ranks)
     return bpe.decode_tokens(tokens, ranks).select(
         "doc_id",
@@ -36,7 +37,7 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as token files, read them back, and give each document's
     place, length and checksum."""
     listed = token_files.write_token_files(
-        _table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), new_run_dir(spark, "token-files")
+        _table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), new_run_dir(spark, "token-files")
     )
     return token_files.read_token_files(listed).select(
         "doc_id",
@@ -116,3 +117,20 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every web page, read all records back, and list what they hold."""
     index = warc.write_archives(_table(spark, root, "pages"), new_run_dir(spark, "archives"))
     return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere too."""
+    found = repeats.repeated_spans(_table(spark, root, "documents"), new_run_dir(spark, "repeats"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_fluency(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document's words are after each other, by the rest of the corpus."""
+    return lm_scores.score_fluency(_table(spark, root, "documents"), new_run_dir(spark, "fluency"))
