@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from agora.llm import arrays, files
 from agora.runtime import write_table
 
-ROWS = 10_000  # documents in a file, at most
-RANGE_BYTES = 32 << 20  # bytes of text whose keys make up a range
+ROWS = 4_000  # documents in a file, at most
+RANGE_BYTES = 8 << 20  # bytes of text whose keys make up a range
 
 QUESTIONS = "step int, part int, shard int, keys binary, marks binary"
 ANSWERS = "step int, part int, shard int, known binary"
