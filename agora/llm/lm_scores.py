@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm import arrays
-from agora.llm.shards import ANSWERS, Shard, Shards, answer_range, known, question
+from agora.llm.shards import Shard, Shards, answer_range, known, question
 from agora.runtime import write_table
 
 ORDER = 2
@@ -106,8 +106,7 @@ def score_fluency(
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table([shard.table[document], n_words, sums, mean], [document, "n_words", "log_score", "word_score"])
 
-    counted = write_table(shards.ask(count).groupBy("step", "part").applyInArrow(_answer, ANSWERS), f"{folder}/counts")
-    # Every word has an own count in its document's shard, so the texts give the total.
+    counted = write_table(shards.answer(shards.ask(count), _answer), f"{folder}/counts")
     total = _total_words(shards, text)
     key = documents.schema[document].dataType.simpleString()
     return shards.with_answers(counted).applyInArrow(

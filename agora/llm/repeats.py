@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from agora.llm import arrays
-from agora.llm.shards import ANSWERS, QUESTIONS, Shard, Shards, answer_range, known, question
+from agora.llm.shards import QUESTIONS, Shard, Shards, answer_range, known, question
 from agora.runtime import write_table
 
 LENGTH = 200
@@ -182,7 +182,7 @@ def _scan(documents: DataFrame, folder: str, text: str, length: int, emit: Calla
         return emit(shard, removed)
 
     def answered(questions: DataFrame, name: str) -> DataFrame:
-        return write_table(questions.groupBy("step", "part").applyInArrow(_answer, ANSWERS), f"{folder}/{name}")
+        return write_table(shards.answer(questions, _answer), f"{folder}/{name}")
 
     first = answered(shards.ask(first_questions), "sampled")
     second = answered(shards.with_answers(first).applyInArrow(second_questions, QUESTIONS), "induced")

@@ -56,6 +56,12 @@ class Shards:
 
         return self.listed.repartitionByRange(self.count, "shard").mapInArrow(each, QUESTIONS)
 
+    def answer(self, questions: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """Answers the questions about each range of keys together."""
+        # Their number follows the size of the corpus, so a task has a range or a few.
+        ranges = questions.repartition(4 * self.parts, "step", "part")
+        return ranges.groupBy("step", "part").applyInArrow(answer, ANSWERS)
+
     def with_answers(self, answers: DataFrame) -> GroupedData:
         """The answers to each shard, with its path."""
         # The rows are few and small but the work behind them isn't: a task for each shard.
