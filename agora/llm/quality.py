@@ -75,7 +75,7 @@ def text_statistics(documents: DataFrame, document: str = "doc_id", text: str =
     """One row per document: ``n_words``, ``word_chars`` (characters in words),
     ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an
     earlier line), ``n_repeat_words`` (words in eight-word windows found twice or more)
-    and ``n_lines`` (with a word).  White space is ASCII only.  A null text has no words."""
+    ``n_lines`` (with a word), ``n_letters`` and ``n_distinct`` (different words).  White space is ASCII only.  A null text has no words."""
     body = F.coalesce(F.col(text), F.lit(""))
     bare = F.regexp_replace(body, SPACE, "")
     words = F.filter(F.split(body, SPACE), lambda w: w != "")
@@ -90,7 +90,6 @@ def text_statistics(documents: DataFrame, document: str = "doc_id", text: str =
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
             F.size("lines").cast("long").alias("n_lines"),
-            F.char_length(F.regexp_replace("bare", r"[^.!?,;:]", "")).cast("long").alias("n_marks"),
             F.char_length(F.regexp_replace("bare", r"\P{L}", "")).cast("long").alias("n_letters"),
             F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
         )
@@ -108,14 +107,13 @@ def rule_votes() -> dict[str, Column]:
     symbols, length = c("n_symbols") / words, c("word_chars") / words
     letters, repeated = c("n_letters") / chars, c("n_repeat_words") / words
     distinct = c("n_distinct") / words
-    lines, marks = c("n_dup_lines") / F.greatest(c("n_lines"), F.lit(1)), c("n_marks") / words
+    lines = c("n_dup_lines") / F.greatest(c("n_lines"), F.lit(1))
     return {
         "symbols": _vote(symbols, symbols < 0.02, symbols > 0.1),
         "letters": _vote(letters, letters > 0.93, letters < 0.88),
         "word_length": _vote(length, length.between(3, 9), (length < 2.5) | (length > 12)),
         "repeated_words": _vote(repeated, repeated < 0.1, repeated > 0.25),
         "repeated_lines": _vote(lines, lines < 0.3, lines > 0.5),
-        "sentences": _vote(marks, marks.between(0.02, 0.4), (marks < 0.005) | (marks > 0.8)),
         "vocabulary": _vote(distinct, distinct > 0.4, distinct < 0.2),
     }
 
