@@ -14,10 +14,11 @@ from pyspark.sql.types import ByteType, DoubleType
 
 # Characters trimmed from both ends before parsing.
 TRIMMED = " \t\r\n"
+# The patterns end in \z, since $ would also match before a final line separator.
 # Plain decimal text: optional sign, digits with optional fraction, or point and digits.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Decimal text whose value is exactly -1, 0 or 1 (any zero padding).
-UNIT_TEXT = r"^[+-]?(0*1(\.0*)?|0+(\.0*)?|\.0+)$"
+UNIT_TEXT = r"^[+-]?(0*1(\.0*)?|0+(\.0*)?|\.0+)\z"
 
 
 def trimmed(raw: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # '/post/' followed by one or more ASCII digits and nothing else.
-POST_PATH = r"^/post/([0-9]+)$"
+POST_PATH = r"^/post/([0-9]+)\z"
 COMMUNITY_PREFIX = "/r/"
 
 

@@ -24,7 +24,8 @@ DEFAULT_AS_OF = _dt.datetime(2026, 1, 1)
 
 
 def as_of_literal(as_of: _dt.datetime | None) -> Column:
-    return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp_ntz")
+    # As text: a datetime literal would be read in the session's time zone.
+    return F.lit((as_of or DEFAULT_AS_OF).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def age_seconds(created_at: Column, as_of: Column) -> Column:

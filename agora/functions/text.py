@@ -5,12 +5,11 @@ Shortcodes are found left to right without overlap by the pattern below (the
 regex engine's own scan), so ``split`` yields the text between matches and
 ``regexp_extract_all`` the codes in order; known codes become their glyph,
 unknown ones are put back with their colons, and the pieces are zipped back
-together.  The dictionary is a map literal built from the shortcode table,
-whose size is checked before it is inlined into the plan.
+together.  The dictionary is a table that the codes are joined to.
 
 Markdown: raw HTML is escaped first, then each blank-line separated block
 becomes a heading (``#`` to ``######``), a bullet list (every line starting
-with ``-``, ``*`` or ``+``) or a ``<p>`` paragraph with ``<br>`` line breaks,
+with ``-``, ``*`` or ``+``), an ordered list (``1.`` or ``1)``) or a ``<p>`` paragraph with ``<br>`` line breaks,
 and inline code, strong, emphasis and http(s) links are rendered; shortcodes are expanded last, as the
 forum does.
 """
@@ -22,24 +21,6 @@ from pyspark.sql import functions as F
 
 # ':' + one or more of A-Z, a-z, 0-9, '_', '+', '-' + ':'.
 SHORTCODE = r":([A-Za-z0-9_+\-]+):"
-# Largest dictionary inlined into a plan as a map literal.
-MAX_INLINE_CODES = 50_000
-
-
-def shortcode_map(shortcodes: DataFrame, max_codes: int = MAX_INLINE_CODES) -> Column:
-    """The dictionary as a map column ``code -> glyph``.
-
-    Refuses a dictionary larger than ``max_codes``; :func:`expand_by_join`
-    handles those without shipping the dictionary to the driver.
-    """
-    rows = shortcodes.select("code", "glyph").limit(max_codes + 1).collect()
-    if len(rows) > max_codes:
-        raise ValueError(f"shortcode dictionary exceeds {max_codes} entries; use expand_by_join")
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(r["code"]) for r in rows])
-    values = F.array(*[F.lit(r["glyph"]) for r in rows])
-    return F.map_from_arrays(keys, values)
 
 
 def _reassemble(text: Column, replacements: Column) -> Column:
@@ -50,34 +31,22 @@ def _reassemble(text: Column, replacements: Column) -> Column:
     return F.concat(F.element_at(pieces, 1), F.array_join(tail, ""))
 
 
-def expand_shortcodes(text: Column, dictionary: Column) -> Column:
-    """``text`` with known ``:code:`` names replaced by glyphs; null stays null."""
-    codes = F.regexp_extract_all(text, F.lit(SHORTCODE), 1)
-    replacements = F.transform(
-        codes,
-        lambda c: F.coalesce(F.try_element_at(dictionary, c), F.concat(F.lit(":"), c, F.lit(":"))),
-    )
-    return F.when(text.isNotNull(), _reassemble(text, replacements))
-
+def with_expanded(df: DataFrame, key: str, text: Column, shortcodes: DataFrame, out: str) -> DataFrame:
+    """``df`` plus column ``out``: ``text`` with known ``:code:`` names as glyphs; null stays null.
 
-def expand_by_join(
-    df: DataFrame, key: str, text: str, shortcodes: DataFrame, out: str
-) -> DataFrame:
-    """Shortcode expansion for a dictionary of any size: codes are exploded with
-    their position, joined to the dictionary, and gathered back per row."""
-    codes = df.select(
-        key, F.posexplode(F.regexp_extract_all(F.col(text), F.lit(SHORTCODE), 1)).alias("pos", "code")
-    )
+    Codes are exploded with their position, joined to the dictionary and gathered back
+    per row.  Rows without a code bypass the join.  ``key`` identifies rows of ``df``.
+    """
+    staged = df.withColumn(out, text)
+    coded = F.coalesce(F.col(out).rlike(SHORTCODE), F.lit(False))
+    rows = staged.where(coded)
+    codes = rows.select(key, F.posexplode(F.regexp_extract_all(F.col(out), F.lit(SHORTCODE), 1)).alias("pos", "code"))
     looked_up = codes.join(shortcodes.select("code", "glyph"), "code", "left").select(
-        key, "pos",
-        F.coalesce("glyph", F.concat(F.lit(":"), F.col("code"), F.lit(":"))).alias("rep"),
+        key, F.struct("pos", F.coalesce("glyph", F.concat(F.lit(":"), F.col("code"), F.lit(":"))).alias("rep")).alias("found")
     )
-    gathered = looked_up.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "rep"))), lambda e: e["rep"]).alias("_reps")
-    )
-    joined = df.join(gathered, key, "left")
-    reps = F.coalesce(F.col("_reps"), F.array().cast("array<string>"))
-    return joined.withColumn(out, F.when(F.col(text).isNotNull(), _reassemble(F.col(text), reps))).drop("_reps")
+    gathered = looked_up.groupBy(key).agg(F.array_sort(F.collect_list("found"))["rep"].alias("_reps"))
+    expanded = rows.join(gathered, key).withColumn(out, _reassemble(F.col(out), F.col("_reps"))).drop("_reps")
+    return expanded.select(*staged.columns).unionByName(staged.where(~coded))
 
 
 def escape_html(text: Column) -> Column:
@@ -88,38 +57,60 @@ def escape_html(text: Column) -> Column:
     return out
 
 
-def _inline(text: Column) -> Column:
-    out = F.regexp_replace(text, r"`([^`\n]+)`", "<code>$1</code>")
-    out = F.regexp_replace(out, r"\*\*([^*\n]+)\*\*", "<strong>$1</strong>")
+# Code spans and links, within which no other mark counts.
+SET_ASIDE = r"`[^`\n]+`|\[[^\]\n]+\]\(https?://[^)\s]+\)"
+
+
+def _emphasis(text: Column) -> Column:
+    out = F.regexp_replace(text, r"\*\*([^*\n]+)\*\*", "<strong>$1</strong>")
     out = F.regexp_replace(out, r"__([^_\n]+)__", "<strong>$1</strong>")
     out = F.regexp_replace(out, r"\*([^*\n]+)\*", "<em>$1</em>")
-    out = F.regexp_replace(out, r"\b_([^_\n]+)_\b", "<em>$1</em>")
-    out = F.regexp_replace(out, r"\[([^\]\n]+)\]\((https?://[^)\s]+)\)", "<a href=\"$2\">$1</a>")
-    return out
+    return F.regexp_replace(out, r"\b_([^_\n]+)_\b", "<em>$1</em>")
+
+
+def _inline(text: Column) -> Column:
+    aside = F.transform(
+        F.regexp_extract_all(text, F.lit(SET_ASIDE), F.lit(0)),
+        lambda x: F.when(
+            x.startswith("`"), F.regexp_replace(x, r"^`([^`]+)`\z", "<code>$1</code>")
+        ).otherwise(F.regexp_replace(x, r"^\[([^\]]+)\]\(([^)]+)\)\z", "<a href=\"$2\">$1</a>")),
+    )
+    pieces = F.transform(F.split(text, SET_ASIDE, -1), _emphasis)
+    tail = F.zip_with(aside, F.slice(pieces, 2, F.size(pieces) - 1), lambda x, piece: F.concat(x, piece))
+    return F.concat(F.element_at(pieces, 1), F.array_join(tail, ""))
 
 
 # A heading block: one line of 1 to 6 '#' then a space.
 HEADING = r"^(#{1,6}) +([^\n]*)$"
-# A list block: every line starts with '-', '*' or '+' and a space.
-BULLETS = r"^([-*+] +[^\n]*)(\n[-*+] +[^\n]*)*$"
+# The lines of a bullet list and of an ordered one.
+BULLET = r"^[-*+] +"
+NUMBERED = r"^[0-9]{1,9}[.)] +"
+
+
+def _list(lines: Column, mark: str, tag: str) -> Column:
+    items = F.transform(
+        lines, lambda line: F.concat(F.lit("<li>"), _inline(F.regexp_replace(line, mark, "")), F.lit("</li>"))
+    )
+    return F.concat(F.lit(f"<{tag}>"), F.array_join(items, ""), F.lit(f"</{tag}>"))
 
 
 def _block(block: Column) -> Column:
-    """One blank-line separated block as a heading, a bullet list or a paragraph."""
+    """One blank-line separated block as a heading, a list or a paragraph."""
     level = F.length(F.regexp_extract(block, HEADING, 1)).cast("string")
     heading = F.concat(
         F.lit("<h"), level, F.lit(">"), _inline(F.regexp_extract(block, HEADING, 2)),
         F.lit("</h"), level, F.lit(">"),
     )
-    items = F.transform(
-        F.split(block, r"\n", -1),
-        lambda line: F.concat(F.lit("<li>"), _inline(F.regexp_replace(line, r"^[-*+] +", "")), F.lit("</li>")),
-    )
-    bullets = F.concat(F.lit("<ul>"), F.array_join(items, ""), F.lit("</ul>"))
+    lines = F.split(block, r"\n", -1)
     paragraph = F.concat(
         F.lit("<p>"), F.regexp_replace(_inline(block), r"[ \t]*\n", "<br>\n"), F.lit("</p>")
     )
-    return F.when(block.rlike(HEADING), heading).when(block.rlike(BULLETS), bullets).otherwise(paragraph)
+    return (
+        F.when(block.rlike(HEADING), heading)
+        .when(F.forall(lines, lambda line: line.rlike(BULLET)), _list(lines, BULLET, "ul"))
+        .when(F.forall(lines, lambda line: line.rlike(NUMBERED)), _list(lines, NUMBERED, "ol"))
+        .otherwise(paragraph)
+    )
 
 
 def markdown_html(text: Column) -> Column:
@@ -131,21 +122,3 @@ def markdown_html(text: Column) -> Column:
     )
     paragraphs = F.transform(blocks, lambda b: _block(F.trim(b)))
     return F.when(text.isNotNull(), F.array_join(paragraphs, "\n"))
-
-
-def render_markup(text: Column, dictionary: Column) -> Column:
-    """Markdown subset to HTML, raw HTML escaped, then shortcodes expanded."""
-    return expand_shortcodes(markdown_html(text), dictionary)
-
-
-def with_expanded(
-    df: DataFrame, key: str, text: Column, shortcodes: DataFrame, out: str,
-    max_codes: int = MAX_INLINE_CODES,
-) -> DataFrame:
-    """``df`` plus column ``out``: ``text`` with shortcodes expanded, using an
-    inlined map when the dictionary has at most ``max_codes`` entries and a join
-    otherwise.  ``key`` identifies rows of ``df`` for the join."""
-    if shortcodes.limit(max_codes + 1).count() <= max_codes:
-        return df.withColumn(out, expand_shortcodes(text, shortcode_map(shortcodes, max_codes)))
-    staged = df.withColumn("_text", text)
-    return expand_by_join(staged, key, "_text", shortcodes, out).drop("_text")

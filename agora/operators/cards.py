@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.operators.votes import tally_votes, zero_filled
-from agora.runtime import bounded_broadcast
 
 CARD_COLUMNS = [
     "id", "title", "url", "created_at", "updated_at",
@@ -48,7 +47,7 @@ def community_dim(communities: DataFrame) -> DataFrame:
 def visible_posts(posts: DataFrame, users: DataFrame, communities: DataFrame) -> DataFrame:
     """Posts whose author and community exist, with author and community columns."""
     return posts.join(authors(users), "user_id").join(
-        bounded_broadcast(community_dim(communities)), "community_id"
+        community_dim(communities), "community_id"
     )
 
 
@@ -61,7 +60,7 @@ def post_cards(
     ).select(*posts.columns, *zero_filled(None))
     return (
         tallied.join(authors(users), "user_id")
-        .join(bounded_broadcast(community_dim(communities)), "community_id")
+        .join(community_dim(communities), "community_id")
         .select(*CARD_COLUMNS)
     )
 

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.runtime import bounded_broadcast, left_join_on_key
+from agora.runtime import left_join_on_key
 
 CHANGE_COLUMNS = ["table_name", "id", "user_id", "post_id", "token", "action"]
 
@@ -46,7 +46,7 @@ def _ids(ids: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     existing = table.select(F.col("id").alias(key))
     chosen = ids.select(F.col(ids.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return bounded_broadcast(chosen.join(existing, key, "left_semi").checkpoint())
+    return chosen.join(existing, key, "left_semi").checkpoint()
 
 
 def delete_users(
@@ -126,9 +126,7 @@ def delete_communities(
     comments: DataFrame,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     gone = _ids(community_ids, communities, "community_id")
-    gone_posts = bounded_broadcast(
-        posts.join(gone, "community_id", "left_semi").select(F.col("id").alias("post_id")).checkpoint()
-    )
+    gone_posts = posts.join(gone, "community_id", "left_semi").select(F.col("id").alias("post_id")).checkpoint()
     changes, tables = _delete_post_set(gone_posts, posts, votes, comments)
     changes.insert(0, _change(
         communities.join(gone.withColumnRenamed("community_id", "id"), "id", "left_semi"),

@@ -25,7 +25,6 @@ from agora.functions.ranking import (
     sort_columns,
 )
 from agora.operators.numbering import number_rows
-from agora.runtime import bounded_broadcast
 
 FEED_SIZE = 25
 
@@ -66,7 +65,7 @@ def community_feed(
     wanted = communities.where(name_key(F.col("name")) == name_key(F.lit(name))).select(
         F.col("id").alias("community_id")
     )
-    chosen = cards.join(bounded_broadcast(wanted), "community_id", "left_semi")
+    chosen = cards.join(wanted, "community_id", "left_semi")
     return feed(chosen, sort, as_of, k, columns)
 
 

@@ -54,8 +54,8 @@ def flag_taken_names(
     (ignoring case) a stored name or a ready row with a smaller ``seq``."""
     keyed = batch.withColumn("_key", name_key(F.col(batch_name))).withColumn("_ready", ready)
     stored_keys = stored.select(name_key(F.col(stored_name)).alias("_key")).distinct()
-    fresh = keyed.where(F.col("_ready")).join(stored_keys, "_key", "left_anti")
-    firsts = fresh.groupBy("_key").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
+    arrivals = keyed.where(F.col("_ready")).groupBy("_key").agg(F.min("seq").alias("seq"))
+    firsts = arrivals.join(stored_keys, "_key", "left_anti").withColumn("_first", F.lit(True))
     return (
         keyed.join(firsts, ["_key", "seq"], "left")
         .withColumn("duplicate", F.col("_ready") & F.col("_first").isNull())
@@ -63,6 +63,11 @@ def flag_taken_names(
     )
 
 
+def whole_second(ts: str) -> Column:
+    """A time without its fraction; ``date_trunc`` would go through the session's time zone."""
+    return F.expr(f"`{ts}` - make_dt_interval(0, 0, 0, extract(SECOND FROM `{ts}`) % 1)")
+
+
 def assign_ids(outcomes: DataFrame, start_after: Column | int) -> DataFrame:
     """Number accepted rows by ``seq`` after ``start_after``; stamp their times.
 
@@ -75,7 +80,7 @@ def assign_ids(outcomes: DataFrame, start_after: Column | int) -> DataFrame:
     return (
         outcomes.join(ids, "seq", "left")
         .withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-        .withColumn("created_at", F.when(F.col("reason").isNull(), F.date_trunc("second", F.col("ts")).cast("timestamp_ntz")))
+        .withColumn("created_at", F.when(F.col("reason").isNull(), whole_second("ts")))
     )
 
 

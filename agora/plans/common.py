@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators.cards import cards_from_votes
-from agora.operators.votes import reduce_votes
+from agora.operators.votes import reduce_votes, votes_of_known_users
 from agora.runtime import new_run_dir, write_table
 from agora.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def cards(
         log = t["vote_log"]
         if post_ids is not None:
             log = log.join(wanted.withColumnRenamed("id", "post_id"), "post_id", "left_semi")
-        votes, _ = reduce_votes(log, t["users"], t["posts"])
+        votes = votes_of_known_users(log, t["users"])
     return cards_from_votes(posts, t["users"], t["communities"], votes)
 
 

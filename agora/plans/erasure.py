@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import erasure, feeds, sessions
 from agora.operators.cards import FEED_COLUMNS, cards_from_votes
+from agora.operators.ingest import max_id
 from agora.plans.common import load, reduced_votes, run_dir
 from agora.plans.sessions import SESSION_EVENTS_SQL
 from agora.plans.votes import VALID_VOTES_SQL
@@ -137,9 +138,12 @@ def _current(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
 
 
 def _publish(spark: SparkSession, job: str, changes: DataFrame, tables: dict[str, DataFrame],
-             run: str) -> DataFrame:
+             run: str, before: dict[str, DataFrame]) -> DataFrame:
+    """Publish the tables that are left; the highest ids ``before`` stay on record, so an
+    erased id is never given out again."""
     written = write_table(changes, f"{run}/changes")
-    folder = snapshots.write_snapshot(spark, f"{work_root(spark)}/agora/{job}", tables)
+    highest = {name: max_id(before[name]) for name in tables if "id" in before[name].columns}
+    folder = snapshots.write_snapshot(spark, f"{work_root(spark)}/agora/{job}", tables, carried_max_ids=highest)
     snapshots.publish(spark, f"{work_root(spark)}/agora/{job}", folder)
     return written
 
@@ -153,7 +157,7 @@ def delete_users(spark: SparkSession, root: str, user_ids: DataFrame | None = No
     changes, tables = erasure.delete_users(
         user_ids, t["users"], t["sessions"], t["votes"], t["posts"], t["comments"]
     )
-    return _publish(spark, "delete_users", changes, tables, run)
+    return _publish(spark, "delete_users", changes, tables, run, t)
 
 
 def delete_communities(spark: SparkSession, root: str, community_ids: DataFrame | None = None) -> DataFrame:
@@ -165,7 +169,7 @@ def delete_communities(spark: SparkSession, root: str, community_ids: DataFrame
     changes, tables = erasure.delete_communities(
         community_ids, t["communities"], t["posts"], t["votes"], t["comments"]
     )
-    return _publish(spark, "delete_communities", changes, tables, run)
+    return _publish(spark, "delete_communities", changes, tables, run, t)
 
 
 def delete_posts(spark: SparkSession, root: str, post_ids: DataFrame | None = None) -> DataFrame:
@@ -175,7 +179,7 @@ def delete_posts(spark: SparkSession, root: str, post_ids: DataFrame | None = No
     if post_ids is None:
         post_ids = posts_of_missing_communities(spark, root)
     changes, tables = erasure.delete_posts(post_ids, t["posts"], t["votes"], t["comments"])
-    return _publish(spark, "delete_posts", changes, tables, run)
+    return _publish(spark, "delete_posts", changes, tables, run, t)
 
 
 def feed_top_after_user_deletion(spark: SparkSession, root: str, user_ids: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from agora.functions.names import name_key
 from agora.functions.paths import requested_community_name
 from agora.functions.text import markdown_html, with_expanded
 from agora.operators import feeds
-from agora.operators.cards import CARD_COLUMNS, FEED_COLUMNS
+from agora.operators.cards import CARD_COLUMNS, FEED_COLUMNS, visible_posts
 from agora.plans.common import DEFAULT_AS_OF, cards, load, run_dir
 from agora.plans.votes import VALID_VOTES_SQL
 from agora.runtime import write_table
@@ -102,7 +102,11 @@ def _front_page(spark: SparkSession, root: str, sort: str, as_of: _dt.datetime |
 
 def feed_new(spark: SparkSession, root: str) -> DataFrame:
     """The 25 newest visible posts."""
-    return _front_page(spark, root, "new", None)
+    t = load(spark, root, "posts", "users", "communities")
+    visible = visible_posts(t["posts"], t["users"], t["communities"])
+    # Chosen by date alone, so only their votes need tallying.
+    newest = visible.orderBy(F.desc("created_at"), "id").limit(feeds.FEED_SIZE).select("id").checkpoint()
+    return feeds.feed(cards(spark, root, post_ids=newest), "new", DEFAULT_AS_OF, columns=FEED_COLUMNS)
 
 
 def feed_top(spark: SparkSession, root: str) -> DataFrame:

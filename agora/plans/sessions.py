@@ -11,7 +11,7 @@ from agora.operators import sessions
 from agora.operators.feeds import top_per_community
 from agora.plans.common import cards, load, run_dir
 from agora.plans.feeds import CARDS_SQL
-from agora.runtime import bounded_broadcast, left_join_on_key, write_table
+from agora.runtime import left_join_on_key, write_table
 
 # Per token, rows in (seq, open before close) order; the running count of valid
 # opens at the latest earlier close tells whether an open starts a session.
@@ -140,7 +140,7 @@ def session_users(spark: SparkSession, root: str) -> DataFrame:
 def attribute_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every request with the logged-in user of its token, else anonymous."""
     requests = load(spark, root, "requests")["requests"]
-    return sessions.attribute_requests(requests, bounded_broadcast(logged_in(spark, root)))
+    return sessions.attribute_requests(requests, logged_in(spark, root))
 
 
 def authorized_actions(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +148,7 @@ def authorized_actions(spark: SparkSession, root: str) -> DataFrame:
     to separate tables."""
     requests = load(spark, root, "requests")["requests"]
     attributed = sessions.attribute_requests(
-        sessions.guarded(requests), bounded_broadcast(logged_in(spark, root))
+        sessions.guarded(requests), logged_in(spark, root)
     )
     result = write_table(sessions.authorized_actions(attributed), f"{run_dir(spark, 'authorized_actions')}/actions")
     run = run_dir(spark, "authorized_actions_split")
@@ -172,7 +172,7 @@ def community_requests(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("name").agg(F.count(F.lit(1)).alias("requests"))
         .withColumn("name_key", F.lower("name"))
     )
-    index = bounded_broadcast(sessions.name_index(t["communities"], "name"))
+    index = sessions.name_index(t["communities"], "name")
     return left_join_on_key(names, index, "name_key").select(
         "name", F.col("id").alias("community_id"), "requests"
     )
@@ -186,7 +186,7 @@ def resolve_community_names(spark: SparkSession, root: str) -> DataFrame:
 def requested_community_feeds(spark: SparkSession, root: str) -> DataFrame:
     """The newest 25 cards of every community requested by name."""
     resolved = community_requests(spark, root).where(F.col("community_id").isNotNull())
-    wanted = bounded_broadcast(resolved.select("community_id").distinct())
+    wanted = resolved.select("community_id").distinct()
     # Only posts of requested communities, and only their votes, are tallied.
     post_ids = load(spark, root, "posts")["posts"].join(wanted, "community_id", "left_semi").select("id")
     newest = top_per_community(cards(spark, root, post_ids=post_ids), "new")

@@ -1,5 +1,5 @@
-"""Session-level helpers shared by the jobs: the shared work folder, bounded
-broadcasts and written tables that cut lineage.
+"""Session-level helpers shared by the jobs: the shared work folder and
+written tables that cut lineage.
 """
 
 from __future__ import annotations
@@ -10,10 +10,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
@@ -36,18 +32,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/agora/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame is
-    returned unmarked and the planner (with adaptive execution) chooses a
-    shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def write_table(
     df: DataFrame,
     path: str,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -31,7 +32,9 @@ HIGH_WATER = StructType([StructField("batch_id", LongType()), StructField("high"
 def _high_water(spark: SparkSession, out: str, batch_id: int, stored_max: int) -> int:
     try:
         log = spark.read.schema(HIGH_WATER).parquet(f"{out}/_high_water")
-    except Exception:  # no batch finished yet: the log folder does not exist
+    except AnalysisException as error:  # no batch finished yet: the log folder does not exist
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return stored_max
     high = log.where(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
     return max(stored_max, high or 0)

@@ -6,14 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from agora.operators.sessions import attribute_requests
-from agora.runtime import bounded_broadcast
 
 
 def start_attribution(stream: DataFrame, logged_in: DataFrame, out: str, checkpoint: str,
                       trigger: dict | None = None):
     """``logged_in`` is a stored ``token, user_id, username`` snapshot."""
     return (
-        attribute_requests(stream, bounded_broadcast(logged_in))
+        attribute_requests(stream, logged_in)
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)

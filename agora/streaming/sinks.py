@@ -9,6 +9,7 @@ before its own without listing folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -33,7 +34,9 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     """Newest finished version below ``before`` (any when None), or None."""
     try:
         log = spark.read.schema(VERSION_LOG).parquet(f"{root}/_versions")
-    except Exception:  # no version finished yet: the log folder does not exist
+    except AnalysisException as error:  # no version finished yet: the log folder does not exist
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         log = log.where(F.col("version") < F.lit(before))

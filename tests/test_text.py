@@ -4,14 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from agora.functions.text import (
-    SHORTCODE,
-    escape_html,
-    expand_by_join,
-    expand_shortcodes,
-    render_markup,
-    shortcode_map,
-)
+from agora.functions.text import SHORTCODE, escape_html, markdown_html, with_expanded
 from agora.sources.tables import read_table
 
 SCAN = re.compile(r":([A-Za-z0-9_+\-]+):")
@@ -43,27 +36,21 @@ def test_expansion_matches_a_plain_scan(spark, data_dir):
     posts = read_table(spark, folder, "posts").select("id", F.col("title").alias("text"))
     odd = spark.createDataFrame([(-i - 1, t) for i, t in enumerate(ODD_TEXTS)], "id bigint, text string")
     texts = posts.unionByName(odd)
-    got = texts.select("id", "text", expand_shortcodes(F.col("text"), shortcode_map(dictionary)).alias("out"))
+    got = with_expanded(texts, "id", F.col("text"), dictionary, "out")
     for row in got.collect():
         assert row["out"] == brute_expand(row["text"], codes), row["text"]
 
 
-def test_join_expansion_equals_map_expansion(spark, data_dir):
-    folder = f"{data_dir}/odd"
-    table, _ = _dictionary(spark, folder)
-    comments = read_table(spark, folder, "comments").select("id", "text")
-    by_map = comments.select("id", expand_shortcodes(F.col("text"), shortcode_map(table)).alias("out"))
-    by_join = expand_by_join(comments, "id", "text", table, "out").select("id", "out")
-    assert sorted(by_map.collect()) == sorted(by_join.collect())
+def rendered(spark, texts: list, codes: dict) -> list:
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    dictionary = spark.createDataFrame(list(codes.items()), "code string, glyph string")
+    out = with_expanded(df, "id", markdown_html(F.col("t")), dictionary, "html").orderBy("id")
+    return [row["html"] for row in out.collect()]
 
 
 def test_markup_escapes_then_renders(spark):
-    df = spark.createDataFrame(
-        [("**bold** and *it* <b>x</b> & `c<d` [l](https://e.org/a?b=1)\n\nnext :ok:",), (None,)],
-        "t string",
-    )
-    codes = shortcode_map(spark.createDataFrame([("ok", "Y")], "code string, glyph string"))
-    html, missing = [r[0] for r in df.select(render_markup(F.col("t"), codes)).collect()]
+    source = "**bold** and *it* <b>x</b> & `c<d` [l](https://e.org/a?b=1)\n\nnext :ok:"
+    html, missing = rendered(spark, [source, None], {"ok": "Y"})
     assert missing is None
     assert html == (
         '<p><strong>bold</strong> and <em>it</em> &lt;b&gt;x&lt;/b&gt; &amp; <code>c&lt;d</code> '
@@ -80,22 +67,23 @@ def test_pattern_is_the_documented_one():
     assert SHORTCODE == r":([A-Za-z0-9_+\-]+):"
 
 
-def test_large_dictionary_takes_the_join(spark, data_dir):
-    from agora.functions.text import with_expanded
-
-    folder = f"{data_dir}/sf0.001"
-    table, _ = _dictionary(spark, folder)
-    posts = read_table(spark, folder, "posts").select("id", "title")
-    inlined = with_expanded(posts, "id", F.col("title"), table, "out").select("id", "out")
-    joined = with_expanded(posts, "id", F.col("title"), table, "out", max_codes=10).select("id", "out")
-    assert sorted(inlined.collect()) == sorted(joined.collect())
-
-
 def test_markup_headings_and_lists(spark):
-    df = spark.createDataFrame([("## Title *x*\n\n- one\n- **two**\n\nplain\nline",)], "t string")
-    codes = shortcode_map(spark.createDataFrame([], "code string, glyph string"))
-    html = df.select(render_markup(F.col("t"), codes)).first()[0]
+    html = rendered(spark, ["## Title *x*\n\n- one\n- **two**\n\nplain\nline"], {})[0]
     assert html == (
         "<h2>Title <em>x</em></h2>\n<ul><li>one</li><li><strong>two</strong></li></ul>\n"
         "<p>plain<br>\nline</p>"
     )
+
+
+def test_code_spans_and_links_stay_literal(spark):
+    html = rendered(spark, ["`a*b` and `c*d`", "[x](https://e.org/__init__.py)", "1. a\n2. b"], {})
+    assert html == [
+        "<p><code>a*b</code> and <code>c*d</code></p>",
+        '<p><a href="https://e.org/__init__.py">x</a></p>',
+        "<ol><li>a</li><li>b</li></ol>",
+    ]
+
+
+def test_longest_comment_of_list_lines_renders(spark):
+    html = rendered(spark, ["\n".join(["- a"] * 2500)], {})[0]
+    assert html == "<ul>" + "<li>a</li>" * 2500 + "</ul>"
