@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.llm import arrays
+
 # How the rank files split a text into pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 1 << 14  # characters, or ids when decoding
@@ -107,7 +109,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = codec(ranks_path)
-        for batch in batches:
+        for batch in arrays.slices(batches):
             ids = [tree.encode(x or "") for x in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             column = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
@@ -122,7 +124,7 @@ def decode_tokens(tokens: DataFrame, ranks_path: str, document: str = "doc_id")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = codec(ranks_path)
-        for batch in batches:
+        for batch in arrays.slices(batches):
             texts = [tree.decode(x) for x in _lists(batch.column(1))]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [document, "token_ids", "text_bytes"])
 
@@ -133,6 +135,7 @@ def decode_tokens(tokens: DataFrame, ranks_path: str, document: str = "doc_id")
 
 
 def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
+    # Of a slice, the offsets start where it does and the values where the column did.
     values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
     for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         yield values[start:end]

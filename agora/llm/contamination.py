@@ -163,7 +163,7 @@ def find_contamination(
 def _finder(shared):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes = shared.value
-        for batch in batches:
+        for batch in arrays.slices(batches):
             n_words, found = suffixes.find(batch.column(1))
             earlier = batch.column(2).to_pylist() if batch.column(2).flatten() else [[]] * batch.num_rows
             ends = np.searchsorted(found[:, 0], np.arange(batch.num_rows + 1))
@@ -192,7 +192,7 @@ def drop_contaminated(
 
     def clean(shared):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in arrays.slices(batches):
                 _, found = shared.value.find(batch.column(names.index(text)))
                 hit = np.zeros(batch.num_rows, bool)
                 hit[found[:, 0]] = True

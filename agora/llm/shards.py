@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from agora.llm import arrays, files
 from agora.runtime import write_table
 
-ROWS = 4_000  # documents in a file, at most
+ROWS = 2_000  # documents in a file, at most
 RANGE_BYTES = 8 << 20  # bytes of text whose keys make up a range
 
 QUESTIONS = "step int, part int, shard int, keys binary, marks binary"
@@ -72,6 +72,7 @@ class Shard:
     """The documents of one file, and their texts as bytes."""
 
     def __init__(self, path: str, text: str):
+        pa.default_memory_pool().release_unused()  # what the shard before this one took
         with files.open_ranges(path) as source:
             self.table = pq.ParquetFile(source).read()
         self.data, self.offsets = arrays.text_bytes(self.table[text])

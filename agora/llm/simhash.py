@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.llm import arrays
 from agora.llm.components import component_roots
 from agora.runtime import write_table
 
@@ -48,7 +49,7 @@ def fingerprints(documents: DataFrame, shingle: int, document: str = "doc_id", t
     """Each row's key and ``fingerprint`` as a signed long.  A null text has no words."""
 
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.slices(batches):
             found = [fingerprint(x or b"", shingle) for x in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.record_batch(
                 [batch.column(0), np.array(found, np.uint64).view(np.int64)], [document, "fingerprint"]

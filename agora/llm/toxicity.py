@@ -206,7 +206,7 @@ def score_toxicity(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.slices(batches):
             found = shared.value.score(batch.column(1)) if shared.value else np.zeros(batch.num_rows)
             yield pa.record_batch([batch.column(0), found], [document, "score"])
 
@@ -221,7 +221,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel | None, text: str = "t
     shared, place = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.slices(batches):
             yield batch.filter(pa.array(shared.value.score(batch.column(place)) < limit))
 
     return documents.mapInArrow(keep, documents.schema)
