@@ -106,34 +106,46 @@ def encode_texts(
     text.  A null or empty text has no ids.  Other columns are not read.
     ``ranks_path`` must name the rank file on every executor.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = codec(ranks_path)
-        for batch in arrays.slices(batches):
-            ids = [tree.encode(x or "") for x in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            column = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
-            yield pa.record_batch([batch.column(0), column], [document, "token_ids"])
-
     key = documents.schema[document].dataType.simpleString()
-    return documents.select(document, text).mapInArrow(encode, f"`{document}` {key}, token_ids array<int>")
+    return documents.select(document, text).mapInArrow(
+        lambda batches: _encode(batches, ranks_path, document), f"`{document}` {key}, token_ids array<int>"
+    )
 
 
 def decode_tokens(tokens: DataFrame, ranks_path: str, document: str = "doc_id") -> DataFrame:
     """The key, ``token_ids`` and their ``text_bytes``, the inverse of `encode_texts`."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = codec(ranks_path)
-        for batch in arrays.slices(batches):
-            texts = [tree.decode(x) for x in _lists(batch.column(1))]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [document, "token_ids", "text_bytes"])
-
     key = tokens.schema[document].dataType.simpleString()
     return tokens.select(document, F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids")).mapInArrow(
-        decode, f"`{document}` {key}, token_ids array<int>, text_bytes binary"
+        lambda batches: _decode(batches, ranks_path, document),
+        f"`{document}` {key}, token_ids array<int>, text_bytes binary",
     )
 
 
+def round_trip(documents: DataFrame, ranks_path: str, document: str = "doc_id", text: str = "text") -> DataFrame:
+    """What `decode_tokens` makes of `encode_texts`, by one Python worker for each task."""
+    key = documents.schema[document].dataType.simpleString()
+    return documents.select(document, text).mapInArrow(
+        lambda batches: _decode(_encode(batches, ranks_path, document), ranks_path, document),
+        f"`{document}` {key}, token_ids array<int>, text_bytes binary",
+    )
+
+
+def _encode(batches: Iterator[pa.RecordBatch], ranks_path: str, document: str) -> Iterator[pa.RecordBatch]:
+    tree = codec(ranks_path)
+    for batch in arrays.slices(batches):
+        ids = [tree.encode(x or "") for x in batch.column(1).to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        column = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+        yield pa.record_batch([batch.column(0), column], [document, "token_ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], ranks_path: str, document: str) -> Iterator[pa.RecordBatch]:
+    tree = codec(ranks_path)
+    for batch in arrays.slices(batches):
+        texts = [tree.decode(x) for x in _lists(batch.column(1))]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [document, "token_ids", "text_bytes"])
+
+
 def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     # Of a slice, the offsets start where it does and the values where the column did.
     values, offsets = column.values.to_numpy(), column.offsets.to_numpy()

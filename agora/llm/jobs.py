@@ -23,9 +23,8 @@ def tokenizer_file(name: str) -> str:
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode its ids, and give digests of both."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = bpe.encode_texts(_table(spark, root, "documents"), ranks)
-    return bpe.decode_tokens(tokens, ranks).select(
+    decoded = bpe.round_trip(_table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

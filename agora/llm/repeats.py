@@ -225,9 +225,13 @@ def repeated_spans(
 
 
 def _kept(shard: Shard, removed: np.ndarray) -> pa.Array:
-    left = np.concatenate([[0], np.cumsum(~removed)])[shard.offsets]
-    buffers = [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(shard.data[~removed].tobytes())]
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(left) - 1, buffers).cast(pa.binary())
+    sizes = [np.zeros(1, np.int64)]
+    for a, b, _, offsets in shard.blocks():
+        left = np.concatenate([[0], np.cumsum(~removed[shard.offsets[a] : shard.offsets[b]])])[offsets]
+        sizes.append(np.diff(left))
+    ends, data = np.cumsum(np.concatenate(sizes)), shard.data[~removed]
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(data)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, buffers).cast(pa.binary())
 
 
 def remove_repeats(documents: DataFrame, folder: str, length: int = LENGTH, text: str = "text") -> DataFrame:
@@ -238,10 +242,11 @@ def remove_repeats(documents: DataFrame, folder: str, length: int = LENGTH, text
     arrow = to_arrow_schema(documents.schema)
 
     def emit(shard: Shard, removed: np.ndarray) -> pa.Table:
-        begins = np.flatnonzero((shard.data & 0xC0) != 0x80)
-        if len(begins):
-            whole = np.minimum.reduceat(removed, begins)
-            removed = np.repeat(whole, np.diff(np.append(begins, len(removed))))
+        for a, b, data, _ in shard.blocks():
+            begins = np.flatnonzero((data & 0xC0) != 0x80)
+            if len(begins):
+                block = removed[shard.offsets[a] : shard.offsets[b]]
+                block[:] = np.repeat(np.minimum.reduceat(block, begins), np.diff(np.append(begins, len(block))))
         column = _kept(shard, removed).cast(pa.string())
         column = pc.if_else(shard.table[text].is_valid(), column, None)
         place = shard.table.schema.get_field_index(text)

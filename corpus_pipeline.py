@@ -38,8 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's token ids, and its text as decoded from them."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.round_trip(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return decoded.select("doc_id", "token_ids", F.col("text_bytes").cast("string").alias("text"))
 
 
