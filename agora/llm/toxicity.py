@@ -1,11 +1,16 @@
-"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
+"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text,
+and from the beginnings of words that stand in toxic texts alone.
 
 The models predict each byte of a word from the bytes before it, so they know
 the inflected forms of an insult by its stem.  Each class has its own counts of
 the longest sequences.  Shorter ones are counted over both classes together, by
 the number of different contexts they follow.  Rare expressions fall back on those,
-which speak for neither class, and so do sequences that both classes use about as often.  A document's score compares its two
-log-likelihoods per word.
+which speak for neither class, and so do sequences that both classes use about as often.
+
+Where an insult is made of common syllables, or its language has few labels, no short
+sequence tells it from other words.  Longer beginnings of words do, and as each
+must be known from several toxic texts, few labels suffice.  A document's score weighs the
+difference of its two log-likelihoods per word, and the share of its words that begin so.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from agora.llm import arrays
 ORDER = 4  # bytes, at most 8
 DISCOUNT = 0.75
 DECISIVE = 1.0  # smallest log-likelihood ratio of a sequence that is taken as evidence
+SUPPORT = 5  # toxic texts that a beginning of words must stand in to be taken as evidence
+TELLING = 20.0  # how many times as large its share of toxic texts must be as that of ordinary ones
 SAMPLE = 3000  # labelled documents of each class that a model is fitted on, at most
 FOLDS = 5  # parts of the sample that set the scale of the score
 SAMPLE_BYTES = 1 << 15  # longest text that a model is fitted on; all texts are scored
@@ -58,18 +65,31 @@ def _shared(grams: np.ndarray, order: int) -> np.ndarray:
     return ((counts - DISCOUNT + DISCOUNT * first[context] * lower) / total[context])[of]
 
 
+def _beginnings(words: list[bytes]) -> np.ndarray:
+    """A row for each word: its first 1 to 8 bytes, each packed into one number.
+
+    A final 1 counts as a byte of the word; 0 stands for beginnings longer than that.
+    """
+    longest = np.array([w + b"\1" for w in words], "S8")
+    packed, sizes = longest.view(">u8").astype(np.uint64)[:, None], np.char.str_len(longest)[:, None]
+    unused = np.arange(56, -1, -8, dtype=np.uint64)
+    return np.where(sizes > np.arange(8), packed >> unused << unused, np.uint64(0))
+
+
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of byte sequences, and the scale of the final score."""
+    """Log-likelihood ratios of byte sequences, telling beginnings of words, and the
+    scale of the final score."""
 
     order: int
     grams: np.ndarray
     ratios: np.ndarray
-    slope: float = 1.0
+    beginnings: np.ndarray
+    slopes: np.ndarray
     offset: float = 0.0
 
     @classmethod
-    def of(cls, words: list[bytes], counts: np.ndarray, order: int = ORDER) -> ToxicityModel:
+    def of(cls, words: list[bytes], counts: np.ndarray, beginnings: np.ndarray, order: int = ORDER) -> ToxicityModel:
         """``counts`` has a row for each word: how often ordinary and toxic texts have it."""
         found, word = _grams(words, order)
         grams, of = np.unique(found, return_inverse=True)
@@ -85,7 +105,7 @@ class ToxicityModel:
             chances.append(own + rest[context] * shared)
         ratios = np.log(chances[1] / chances[0])
         decisive = np.abs(ratios) >= DECISIVE
-        return cls(order, grams[decisive], ratios[decisive])
+        return cls(order, grams[decisive], ratios[decisive], beginnings, np.ones(2))
 
     def word_ratios(self, words: list[bytes]) -> np.ndarray:
         if not words or not len(self.grams):
@@ -95,21 +115,24 @@ class ToxicityModel:
         return np.bincount(word, np.where(self.grams[place] == found, self.ratios[place], 0.0), minlength=len(words))
 
     def compare(self, column: pa.Array) -> np.ndarray:
-        """Each text's toxic minus ordinary log-likelihood, per word; 0 without words."""
+        """Each text's toxic minus ordinary log-likelihood, per word, and the share of its
+        words with a telling beginning; both are 0 without words."""
         data, offsets = arrays.text_bytes(column)
-        parts = [np.zeros(0)]
+        parts = [np.zeros((0, 2))]
         for a, b in arrays.blocks(offsets, 4 * arrays.BLOCK_BYTES):
             text = data[offsets[a] : offsets[b]]
             hashes, stops, starts, ends = arrays.words(text, offsets[a : b + 1] - offsets[a])
             _, first, of = np.unique(hashes, return_index=True, return_inverse=True)
             lower = arrays.WORD_BYTES[text].tobytes()
-            ratios = self.word_ratios([lower[i:j] for i, j in zip(starts[first], ends[first], strict=True)])
-            sums = np.concatenate([[0.0], np.cumsum(ratios[of])])
-            parts.append((sums[stops[1:]] - sums[stops[:-1]]) / np.maximum(np.diff(stops), 1))
+            words = [lower[i:j] for i, j in zip(starts[first], ends[first], strict=True)]
+            telling = np.isin(_beginnings(words), self.beginnings).any(axis=1)
+            found = np.column_stack([self.word_ratios(words), telling])[of]
+            sums = np.concatenate([np.zeros((1, 2)), np.cumsum(found, axis=0)])
+            parts.append((sums[stops[1:]] - sums[stops[:-1]]) / np.maximum(np.diff(stops), 1)[:, None])
         return np.concatenate(parts)
 
     def score(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.compare(column) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.compare(column) @ self.slopes + self.offset, -30, 30)))
 
 
 def _word_counts(texts: pa.Array) -> Counter:
@@ -123,23 +146,68 @@ def _word_counts(texts: pa.Array) -> Counter:
     return counts
 
 
-def _model(ordinary: pa.Array, toxic: pa.Array, order: int) -> ToxicityModel:
+@dataclass
+class Beginnings:
+    """In how many of some texts each beginning of words stands."""
+
+    texts: int
+    kinds: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def total(cls, parts: list[Beginnings]) -> Beginnings:
+        kinds, of = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x.kinds for x in parts)]), return_inverse=True)
+        counts = np.concatenate([np.zeros(0), *(x.counts for x in parts)])
+        return cls(sum(x.texts for x in parts), kinds, np.bincount(of, counts, minlength=len(kinds)))
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Beginnings:
+        data, offsets = arrays.text_bytes(texts)
+        parts = []
+        for a, b in arrays.blocks(offsets):
+            text = data[offsets[a] : offsets[b]]
+            hashes, stops, starts, ends = arrays.words(text, offsets[a : b + 1] - offsets[a])
+            _, first, of = np.unique(hashes, return_index=True, return_inverse=True)
+            lower = arrays.WORD_BYTES[text].tobytes()
+            table = _beginnings([lower[i:j] for i, j in zip(starts[first], ends[first], strict=True)])
+            kinds, kind = np.unique(table, return_inverse=True)
+            # Each text's distinct words, then their distinct beginnings.
+            pairs = np.unique(np.repeat(np.arange(b - a), np.diff(stops)) * max(len(first), 1) + of)
+            holder, word = np.divmod(pairs, max(len(first), 1))
+            pairs = np.unique(holder[:, None] * len(kinds) + kind.reshape(table.shape)[word])
+            counts = np.bincount(pairs % max(len(kinds), 1), minlength=len(kinds))
+            parts.append(cls(b - a, kinds[kinds > 0], counts[kinds > 0]))
+        return cls.total(parts)
+
+    def telling(self, ordinary: Beginnings) -> np.ndarray:
+        """Those that speak for these texts and against ordinary ones."""
+        known = self.counts >= SUPPORT
+        kinds, counts = self.kinds[known], self.counts[known]
+        usual = np.zeros(len(kinds))
+        _, here, there = np.intersect1d(kinds, ordinary.kinds, assume_unique=True, return_indices=True)
+        usual[here] = ordinary.counts[there]
+        return kinds[counts * ordinary.texts > TELLING * usual * self.texts]
+
+
+def _model(ordinary: pa.Array, toxic: pa.Array, beginnings: np.ndarray, order: int) -> ToxicityModel:
     counts = [_word_counts(ordinary), _word_counts(toxic)]
     words = sorted(counts[0].keys() | counts[1].keys())
-    return ToxicityModel.of(words, np.array([[c[w] for c in counts] for w in words], float).reshape(-1, 2), order)
+    table = np.array([[c[w] for c in counts] for w in words], float).reshape(-1, 2)
+    return ToxicityModel.of(words, table, beginnings, order)
 
 
-def _scale(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through weighted labels, by Newton's method."""
-    spread = x.std() or 1.0
+def _scale(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and offset of the logistic curve through weighted labels, by Newton's method."""
+    spread = x.std(axis=0)
+    spread[spread == 0] = 1.0
     inputs = np.column_stack([x / spread, np.ones(len(x))])
-    found = np.zeros(2)
+    found = np.zeros(inputs.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(inputs @ found, -30, 30)))
         slope = inputs.T @ (weight * (y - p)) - 1e-3 * found
-        curve = (inputs * (weight * p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+        curve = (inputs * (weight * p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(len(found))
         found = found + np.linalg.solve(curve, slope)
-    return float(found[0] / spread), float(found[1])
+    return found[:-1] / spread, float(found[-1])
 
 
 def fit_toxicity(
@@ -168,25 +236,36 @@ def fit_toxicity(
     texts = documents.select(document, text).where(F.octet_length(text) <= SAMPLE_BYTES).join(chosen, document)
     rows = texts.select("label", text).toArrow()
     split = [rows.filter(pc.equal(rows["label"], label))[text].combine_chunks() for label in (0, 1)]
-    if min(map(len, split)) < 2:
+    # Copies of a text support nothing that the first doesn't.
+    ordinary, other = (pa.array(sorted(set(x.to_pylist()), key=hash_order), pa.string()) for x in split)
+    if min(len(ordinary), len(other)) < 2:
         return None
-    ordinary, other = (pa.array(sorted(x.to_pylist(), key=hash_order), pa.string()) for x in split)
-    model = _model(ordinary, other, order)
     # Much more text of one class would turn its rare sequences into evidence.
     most = 2 * min(len(ordinary), len(other))
+    # Those of every part of the sample, and of the texts beyond all parts.
+    begun = [
+        [*(Beginnings.of(pa.array(x[:most].to_pylist()[part::FOLDS], pa.string())) for part in range(FOLDS)), Beginnings.of(x[most:])]
+        for x in (ordinary, other)
+    ]
+
+    def telling(without: int | None = None) -> np.ndarray:
+        usual, found = (Beginnings.total([x for part, x in enumerate(parts) if part != without]) for parts in begun)
+        return found.telling(usual)
+
+    model = _model(ordinary, other, telling(), order)
     ordinary, other = ordinary[:most], other[:most]
     # Every part is compared by a model of the others, as unseen texts will be.
     seen, labelled = [], []
     for part in range(FOLDS):
         rest = [x.filter(pa.array(np.arange(len(x)) % FOLDS != part)) for x in (ordinary, other)]
-        apart = _model(*rest, order)
+        apart = _model(*rest, telling(part), order)
         for label, column in enumerate((ordinary, other)):
             found = apart.compare(pa.array(column.to_pylist()[part::FOLDS], pa.string()))
             seen.append(found)
             labelled.append(np.full(len(found), label))
     y = np.concatenate(labelled)
     share = totals[1] / (totals[0] + totals[1])
-    model.slope, model.offset = _scale(np.concatenate(seen), y, np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean())))
+    model.slopes, model.offset = _scale(np.concatenate(seen), y, np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean())))
     return model
 
 

@@ -207,3 +207,25 @@ def test_toxicity_on_held_out_labels(spark):
     assert all(0 <= r.score < 0.5 for r in toxicity.score_toxicity(odd, model).collect())
     assert toxicity.fit_toxicity(table, table.where("toxic = 0").select("doc_id", "toxic")) is None
     assert toxicity.drop_toxic(table, model).columns == table.columns
+
+
+def test_toxicity_in_a_language_with_few_labels(spark):
+    # Insults made up for the test.  Those of the second language consist of its common syllables.
+    pick, rows = random.Random(5), []
+    languages = {"many": (["anel", "tion", "oror"], "zuk"), "few": (["ach", "lich", "keit", "ung", "ver"], "achlich")}
+    for i in range(1500):
+        language = "few" if i % 5 == 0 else "many"
+        syllables, insult = languages[language]
+        text = ["".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(60)]
+        text = [x for x in text if not x.startswith(insult)]
+        toxic = i % 7 == 0
+        if toxic:
+            text[::25] = [insult + pick.choice(syllables) for _ in text[::25]]
+        rows.append((i, " ".join(text), int(toxic), language))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, language string")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.where(~held).select("doc_id", "toxic"))
+    scores = by_id(toxicity.score_toxicity(table.where(held), model))
+    for language in languages:
+        found = {label: [scores[i].score >= 0.5 for i, _, y, x in rows if i in scores and (y, x) == (label, language)] for label in (0, 1)}
+        assert np.mean(found[1]) >= 0.8 and np.mean(found[0]) <= 0.02, language
