@@ -9,6 +9,7 @@ a short article or a long side column so still yields the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -38,7 +39,7 @@ _CONTAINERS = frozenset("html body main article section div table tbody tr td ce
 # Elements, and words in the names of elements, that mark what surrounds an article.
 _AROUND = frozenset("nav footer aside form button dialog menu".split())
 _AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|side|aside|complementary|ads?|advert|"
+    r"(?:^|[\s_-])(nav|navbar|navigation|menu|header|masthead|footer|sidebar|side|aside|complementary|ads?|advert|"
     r"adverts|advertisement|advertising|sponsor|sponsored|promo|promotion|banner|cookie|cookies|consent|notice|notices|"
     r"alert|popup|modal|overlay|comment|comments|commentlist|disqus|replies|share|sharing|social|related|"
     r"recommended|breadcrumb|breadcrumbs|newsletter|subscribe|subscription|signup|login|search|widget|toolbar|"
@@ -48,38 +49,75 @@ _AROUND_NAMES = re.compile(
 # A new element of the first kind ends an open one of the second, whose end tag may be left out.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+_COMMENTS = frozenset("comment comments commentlist disqus replies".split())
+
 MOST = 0.85  # share of a container's text that one inside it must hold to be preferred
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     path: str
     around: bool
     parent: Element | None = None
     size: int = 0  # characters of running text inside
+    word: str = ""  # a word in its names that may mark what surrounds an article
     children: list[Element] = field(default_factory=list)
 
 
+def _chain(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _without_surroundings(found: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside elements whose names mark surroundings.
+
+    Layout names such as "has-sidebar" also stand on wrappers of the article.  So a
+    name says nothing where the element holds the page's main element or largest
+    article.  Inside that, or on a page without one, it says nothing where the element
+    holds most running text, alone or together with others of the same word.
+    """
+    if not any(x.word for top, _, _ in found for x in _chain(top)):
+        return found
+    sizes: Counter = Counter()
+    for top, _, size in found:
+        for x in _chain(top):
+            sizes[x] += size
+    def most(size: int, word: str) -> bool:
+        return size > (MOST if word in _COMMENTS else 0.5) * sizes[scope]
+
+    cores = [x for x in sizes if x.tag == "main"] or [x for x in sizes if x.tag == "article" and not x.word]
+    core = max(cores, key=sizes.get, default=None)
+    scope = core or next(x for x in sizes if not x.parent)
+    wrappers = set(_chain(core))
+    wrappers |= {x for x, size in sizes.items() if x.word and scope in _chain(x) and most(size, x.word)}
+    marks = [{x.word for x in _chain(top) if x.word and x not in wrappers and x.tag not in ("main", "article")} for top, _, _ in found]
+    together: Counter = Counter()
+    inside = [scope in _chain(top) for top, _, _ in found]
+    for words, within, (_, _, size) in zip(marks, inside, found, strict=True):
+        for word in words if within else ():
+            together[word] += size
+    return [
+        x
+        for x, words, within in zip(found, marks, inside, strict=True)
+        if not words or within and all(most(together[word], word) for word in words)
+    ]
+
+
 def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
     """The page's root, and its blocks of text with the element each lies in, without
     those that surround the article."""
     root = Element("", "", False)
-    top, blocks, parts, linked, links = root, [], [], 0, 0
+    top, found, parts, linked, links = root, [], [], 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         parts.clear()
         if text and not top.around:
-            holder = top
-            while holder.tag and holder.tag not in _CONTAINERS:
-                holder = holder.parent
-            blocks.append((holder, text))
-            size, up = max(0, len(text) - 2 * linked), holder
-            while up:
-                up.size += size
-                up = up.parent
+            found.append((top, text, max(0, len(text) - 2 * linked)))
         linked = 0
 
     at, length = 0, len(html)
@@ -125,13 +163,20 @@ def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         marked = " ".join(names.values())
         # The header of an article holds its title; that of a page does not.
         inside = name == "header" and not re.search(r"(?:^|/)(?:article|main)", top.path)
-        around = name not in ("html", "body", "main", "article") and bool(marked and _AROUND_NAMES.search(marked))
-        around = top.around or name in _AROUND or inside or around
+        word = _AROUND_NAMES.search(marked) if marked and name not in ("html", "body") else None
+        around = top.around or name in _AROUND or inside
         step = ".".join([name, *sorted(_NUMBER.sub("#", names.get("class", "")).split())])
         new = Element(name, f"{top.path}/{step}" if name in _CONTAINERS else top.path, around, top)
+        new.word = word[1].lower() if word else ""
         top.children.append(new)
         top = new
     end_block()
+    blocks = []
+    for top, text, size in _without_surroundings(found):
+        holder = next(x for x in _chain(top) if not x.tag or x.tag in _CONTAINERS)
+        blocks.append((holder, text))
+        for x in _chain(holder):
+            x.size += size
     return root, blocks
 
 

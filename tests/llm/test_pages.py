@@ -22,6 +22,24 @@ def test_articles(spark):
     assert html_text.extract_text(pages.where("false"), new_run_dir(spark, "test")).count() == 0
 
 
+def own_text(html: str) -> str:
+    root, blocks = html_text.page_blocks(html)
+    return html_text.text_at(blocks, html_text.best_path(root))
+
+
+def test_wrappers_with_names_of_surroundings():
+    body, side = "<p>A long article of many words.</p>" * 4, '<div class="sidebar"><p>Side text.</p></div>'
+    text = "\n\n".join(["A long article of many words."] * 4)
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "elementor-widget-wrap"):
+        for tag in ("main", "article", "div"):
+            page = f'<body><div class="{name}"><{tag}>{body}</{tag}>{side}</div></body>'
+            assert own_text(page) == text, (name, tag)
+    widgets = "".join(f'<div class="elementor-widget">{x}</p></div>' for x in body.split("</p>")[:-1])
+    assert own_text(f"<body><div>{widgets}</div>{side}</body>") == text
+    comments = '<div class="comments"><article class="comment-body"><p>I agree with all of it.</p></article></div>' * 5
+    assert own_text(f"<body><div>{body}</div>{comments}</body>") == text
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "v w", ""), (5, "u", "ö\r\n\r\nx"), (6, "u", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
