@@ -34,6 +34,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold the blocks of an article.
 _CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 # Elements, and words in the names of elements, that mark what surrounds an article.
@@ -117,7 +118,8 @@ def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         parts.clear()
         if text and not top.around:
-            found.append((top, text, max(0, len(text) - 2 * linked)))
+            # A heading belongs to the article even where it is a link.
+            found.append((top, text, len(text) if top.tag in _HEADINGS else max(0, len(text) - 2 * linked)))
         linked = 0
 
     at, length = 0, len(html)
@@ -181,15 +183,18 @@ def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
 
 
 def best_path(root: Element) -> str:
-    """The path of the innermost container that holds nearly all running text."""
-    found = root
-    while True:
-        inner = max(found.children, key=lambda x: x.size, default=None)
-        if not inner or not inner.size or inner.tag not in _CONTAINERS or inner.size < MOST * found.size:
-            return found.path
-        found = inner
-        if found.tag == "article":
-            return found.path
+    """The path of the main or article element that holds nearly all running text, or
+    else of the innermost container that leaves no running text or heading outside."""
+    for share in (MOST, 1.0):
+        found = root
+        while found.tag not in ("main", "article"):
+            inner = max(found.children, key=lambda x: x.size, default=None)
+            if not inner or not inner.size or inner.tag not in _CONTAINERS or inner.size < share * found.size:
+                break
+            found = inner
+        else:
+            break
+    return found.path
 
 
 def text_at(blocks: list[tuple[Element, str]], path: str) -> str:

@@ -40,6 +40,14 @@ def test_wrappers_with_names_of_surroundings():
     assert own_text(f"<body><div>{body}</div>{comments}</body>") == text
 
 
+def test_titles_and_leads_beside_the_body():
+    body = "A long article of many words. " * 20
+    for title in ("Title", '<a href="/x">Title</a>'):
+        for tag in ("main", "div"):
+            page = f'<body><{tag}><h1>{title}</h1><p>Lead</p><div class="entry">{body}</div></{tag}></body>'
+            assert own_text(page) == f"Title\n\nLead\n\n{body.strip()}"
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "v w", ""), (5, "u", "ö\r\n\r\nx"), (6, "u", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
