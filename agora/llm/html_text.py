@@ -28,11 +28,15 @@ _NUMBER = re.compile(r"\d+")
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no text of the page, up to their end tag.
-_RAW = frozenset("script style title textarea noscript template iframe svg math object select".split())
+_RAW = frozenset("script style title textarea noscript template iframe svg object select annotation annotation-xml".split())
+# Those that run to the end of the page without one.
+_TO_THE_END = frozenset("script style title textarea".split())
 # Elements that run on within a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced "
+    "msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mtd maction".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold the blocks of an article.
@@ -112,6 +116,7 @@ def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
     those that surround the article."""
     root = Element("", "", False)
     top, found, parts, linked, links = root, [], [], 0, 0
+    unclosed = set()
 
     def end_block() -> None:
         nonlocal linked
@@ -142,9 +147,14 @@ def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
                 parts.append(" ")
             continue
         if name in _RAW:
-            if not tag[1] and not tag[3].endswith("/"):
+            if not tag[1] and not tag[3].endswith("/") and name not in unclosed:
                 close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-                at = close.end() if close else length
+                if close:
+                    at = close.end()
+                elif name in _TO_THE_END:
+                    at = length
+                else:
+                    unclosed.add(name)
             continue
         end_block()
         links = 0

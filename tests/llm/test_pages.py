@@ -48,6 +48,14 @@ def test_titles_and_leads_beside_the_body():
             assert own_text(page) == f"Title\n\nLead\n\n{body.strip()}"
 
 
+def test_formulas_and_missing_end_tags():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>+</mo><mi>b</mi></mrow><annotation>a+b</annotation></semantics></math>"
+    assert own_text(f"<p>The sum {formula} is known.</p>") == "The sum a+b is known."
+    for name in ("svg", "object", "select"):
+        assert own_text(f"<p>First.</p><{name}><p>Second.</p><{name}><p>Third.</p>") == "First.\n\nSecond.\n\nThird."
+    assert own_text("<p>First.</p><script>var a = '<p>Second.</p>'") == "First."
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "v w", ""), (5, "u", "ö\r\n\r\nx"), (6, "u", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
