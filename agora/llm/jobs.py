@@ -8,7 +8,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, contamination, html_text, lm_scores, quality, repeats, simhash, token_files, toxicity, warc
+from agora.llm import (
+    bpe,
+    contamination,
+    html_text,
+    infilling,
+    licenses,
+    lm_scores,
+    quality,
+    repeats,
+    search,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from agora.runtime import new_run_dir
 
 
@@ -133,3 +147,40 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_fluency(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document's words are after each other, by the rest of the corpus."""
     return lm_scores.score_fluency(_table(spark, root, "documents"), new_run_dir(spark, "fluency"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    documents, items = _table(spark, root, "documents"), _table(spark, root, "benchmark")
+    return search.search(documents, items, new_run_dir(spark, "search"), k=50)
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    found = licenses.find_licenses(_table(spark, root, "documents"), new_run_dir(spark, "licenses"))
+    named = F.col("phrases.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").cast("long").alias("first_word"),
+        F.array_max("phrases.first_word").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.col("notices.label"))), ",").alias("labels"),
+        # A phrase that names a license leaves no doubt; a notice counts by what is there of it.
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Make an infilling example of every document, rebuild its text, and give digests of both."""
+    made = infilling.make_examples(_table(spark, root, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )
