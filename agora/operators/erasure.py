@@ -4,7 +4,7 @@ Deleting users drops their sessions and votes and clears them as authors of
 posts and comments (which hides that content).  Deleting communities deletes
 their posts; deleting posts deletes their votes and comments.  Ids that name
 no row are ignored.  Every step is an anti or semi join against the set to
-erase, which is broadcast only when its size is checked to be small.
+erase; Spark broadcasts a set only when its measured size allows.
 
 The change list has one row per changed row with columns
 ``table_name, id, user_id, post_id, token, action``; columns that do not apply
@@ -49,6 +49,15 @@ def _ids(ids: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return chosen.join(existing, key, "left_semi").checkpoint()
 
 
+def _without_authors(df: DataFrame, gone: DataFrame) -> DataFrame:
+    """``df`` with ``user_id`` cleared where it is in ``gone``."""
+    return (
+        left_join_on_key(df, gone.withColumn("_gone", F.lit(True)), "user_id")
+        .withColumn("user_id", F.when(F.col("_gone").isNull(), F.col("user_id")))
+        .select(*df.columns)
+    )
+
+
 def delete_users(
     user_ids: DataFrame,
     users: DataFrame,
@@ -58,7 +67,6 @@ def delete_users(
     comments: DataFrame,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     gone = _ids(user_ids, users, "user_id")
-    gone_flag = gone.withColumn("_gone", F.lit(True))
     changes = [
         _change(users.join(gone, users["id"] == gone["user_id"], "left_semi"), "users", "deleted",
                 id=F.col("id")),
@@ -72,19 +80,12 @@ def delete_users(
                 id=F.col("id"), user_id=F.col("user_id"), post_id=F.col("post_id")),
     ]
 
-    def cleared(df: DataFrame) -> DataFrame:
-        return (
-            left_join_on_key(df, gone_flag, "user_id")
-            .withColumn("user_id", F.when(F.col("_gone").isNull(), F.col("user_id")))
-            .select(*df.columns)
-        )
-
     tables = {
         "users": users.join(gone.withColumnRenamed("user_id", "id"), "id", "left_anti"),
         "sessions": sessions.join(gone, "user_id", "left_anti"),
         "votes": votes.join(gone, "user_id", "left_anti"),
-        "posts": cleared(posts),
-        "comments": cleared(comments),
+        "posts": _without_authors(posts, gone),
+        "comments": _without_authors(comments, gone),
     }
     return reduce(DataFrame.unionByName, changes), tables
 
@@ -136,3 +137,28 @@ def delete_communities(
         gone.withColumnRenamed("community_id", "id"), "id", "left_anti"
     )
     return reduce(DataFrame.unionByName, changes), tables
+
+
+def erase(requests: DataFrame, t: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Everything that ``requests`` name (``user_id, community_id, post_id``), in one cascade.
+
+    The changes are those of deleting the communities, then the posts, then the users: what
+    goes with its post isn't cleared as well.  Each table is read once for what is left of it.
+    ``t`` has users, communities, posts, comments, votes and sessions.
+    """
+    gone_users = _ids(requests.select("user_id"), t["users"], "user_id")
+    gone_communities = _ids(requests.select("community_id"), t["communities"], "community_id")
+    with_community = t["posts"].join(gone_communities, "community_id", "left_semi").select(F.col("id").alias("post_id"))
+    gone_posts = _ids(requests.select("post_id").unionByName(with_community), t["posts"], "post_id")
+
+    changes, left = _delete_post_set(gone_posts, t["posts"], t["votes"], t["comments"])
+    user_changes, tables = delete_users(
+        gone_users, t["users"], t["sessions"], left["votes"], left["posts"], left["comments"]
+    )
+    community_ids = gone_communities.withColumnRenamed("community_id", "id")
+    tables["communities"] = t["communities"].join(community_ids, "id", "left_anti")
+    changes += [
+        _change(t["communities"].join(community_ids, "id", "left_semi"), "communities", "deleted", id=F.col("id")),
+        user_changes,
+    ]
+    return reduce(DataFrame.unionByName, changes), tables

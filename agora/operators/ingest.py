@@ -9,7 +9,7 @@ accepted row with a smaller ``seq``.
 The first arrival per name is found with ``min(seq)`` per name (map-side
 partial aggregation, safe for a name a third of the batch repeats) and a join
 on ``(name, seq)``, whose hash spreads the repeats of a hot name.  New ids are
-the stored maximum plus the row's rank by ``seq`` among accepted rows, numbered
+the highest id ever used plus the row's rank by ``seq`` among accepted rows, numbered
 by range partitions rather than in one task (:mod:`agora.operators.numbering`).
 """
 
@@ -68,19 +68,17 @@ def whole_second(ts: str) -> Column:
     return F.expr(f"`{ts}` - make_dt_interval(0, 0, 0, extract(SECOND FROM `{ts}`) % 1)")
 
 
-def assign_ids(outcomes: DataFrame, start_after: Column | int) -> DataFrame:
+def assign_ids(outcomes: DataFrame, start_after: int) -> DataFrame:
     """Number accepted rows by ``seq`` after ``start_after``; stamp their times.
 
-    ``start_after`` is the stored table's largest id (0 for an empty table).
+    ``start_after`` is the highest id that the table ever used (0 for a new table).
     """
-    accepted = outcomes.where(F.col("reason").isNull())
-    numbered = number_rows(accepted.select("seq"), [F.col("seq").asc()], name="_n")
-    base = F.lit(start_after) if isinstance(start_after, int) else start_after
-    ids = numbered.select("seq", (F.col("_n") + base).alias("id"))
+    accepted = F.col("reason").isNull()
+    numbered = number_rows(outcomes, [F.col("seq").asc()], name="_n", counted=accepted)
     return (
-        outcomes.join(ids, "seq", "left")
-        .withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-        .withColumn("created_at", F.when(F.col("reason").isNull(), whole_second("ts")))
+        numbered.withColumn("id", F.col("_n") + start_after)
+        .withColumn("status", F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")))
+        .withColumn("created_at", F.when(accepted, whole_second("ts")))
     )
 
 
@@ -89,8 +87,13 @@ def max_id(table: DataFrame) -> int:
     return table.agg(F.max("id")).first()[0] or 0
 
 
-def ingest_users(signups: DataFrame, users: DataFrame, max_username: int = 50) -> DataFrame:
-    """Outcomes of sign-ups: missing, too_long, duplicate (case-insensitive)."""
+def ingest_users(
+    signups: DataFrame, users: DataFrame, max_username: int = 50, start_after: int | None = None
+) -> DataFrame:
+    """Outcomes of sign-ups: missing, too_long, duplicate (case-insensitive).
+
+    New ids follow ``start_after``, by default the largest id in ``users``; so do the other tables'.
+    """
     checks = first_reason([
         ("missing", F.col("username").isNull()),
         ("too_long", too_long("username", max_username)),
@@ -100,13 +103,14 @@ def ingest_users(signups: DataFrame, users: DataFrame, max_username: int = 50) -
     outcomes = flagged.withColumn(
         "reason", F.coalesce(F.col("_pre"), F.when(F.col("duplicate"), F.lit("duplicate")))
     )
-    return assign_ids(outcomes, max_id(users)).select(
+    return assign_ids(outcomes, max_id(users) if start_after is None else start_after).select(
         "seq", "ts", "username", "status", "reason", "id", "created_at"
     )
 
 
 def ingest_communities(
-    submissions: DataFrame, communities: DataFrame, max_name: int = 30, max_description: int = 1000
+    submissions: DataFrame, communities: DataFrame, max_name: int = 30, max_description: int = 1000,
+    start_after: int | None = None,
 ) -> DataFrame:
     """Outcomes of community submissions: missing, too_long, duplicate."""
     checks = first_reason([
@@ -118,7 +122,7 @@ def ingest_communities(
     outcomes = flagged.withColumn(
         "reason", F.coalesce(F.col("_pre"), F.when(F.col("duplicate"), F.lit("duplicate")))
     )
-    return assign_ids(outcomes, max_id(communities)).select(
+    return assign_ids(outcomes, max_id(communities) if start_after is None else start_after).select(
         "seq", "ts", "name", "description", "status", "reason", "id", "created_at"
     )
 
@@ -154,20 +158,20 @@ def comment_reasons(
 
 
 def ingest_posts(
-    submissions: DataFrame, posts: DataFrame, users: DataFrame, communities: DataFrame
+    submissions: DataFrame, posts: DataFrame, users: DataFrame, communities: DataFrame, start_after: int | None = None
 ) -> DataFrame:
     checked = post_reasons(submissions, users, communities)
-    return assign_ids(checked, max_id(posts)).select(
+    return assign_ids(checked, max_id(posts) if start_after is None else start_after).select(
         "seq", "ts", "user_id", "title", "url", "community_id",
         "status", "reason", "id", "created_at",
     )
 
 
 def ingest_comments(
-    submissions: DataFrame, comments: DataFrame, users: DataFrame, posts: DataFrame
+    submissions: DataFrame, comments: DataFrame, users: DataFrame, posts: DataFrame, start_after: int | None = None
 ) -> DataFrame:
     checked = comment_reasons(submissions, users, posts)
-    return assign_ids(checked, max_id(comments)).select(
+    return assign_ids(checked, max_id(comments) if start_after is None else start_after).select(
         "seq", "ts", "user_id", "post_id", "text",
         "status", "reason", "id", "created_at",
     )

@@ -15,25 +15,27 @@ from pyspark.sql import functions as F
 
 
 def number_rows(
-    df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None
+    df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, counted: Column | None = None
 ) -> DataFrame:
+    """``df`` with its numbers as column ``name``; only rows where ``counted`` holds get one."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.withColumn("_counted", F.lit(True) if counted is None else counted)
+        .repartitionByRange(n, *order)
         .withColumn("_range", F.spark_partition_id())
         .checkpoint()
     )
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_range").agg(F.count_if("_counted").alias("_n"))
     # One row per range: the running offset is computed over at most n rows.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy("_range").orderBy(*order)
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ranged.withColumn("_pos", F.row_number().over(within))
+        ranged.withColumn("_pos", F.count_if("_counted").over(within))
         .join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_range", "_pos", "_offset")
+        .withColumn(name, F.when(F.col("_counted"), F.col("_offset") + F.col("_pos")).cast("long"))
+        .drop("_range", "_pos", "_offset", "_counted")
     )

@@ -142,8 +142,10 @@ def _publish(spark: SparkSession, job: str, changes: DataFrame, tables: dict[str
     """Publish the tables that are left; the highest ids ``before`` stay on record, so an
     erased id is never given out again."""
     written = write_table(changes, f"{run}/changes")
-    highest = {name: max_id(before[name]) for name in tables if "id" in before[name].columns}
-    folder = snapshots.write_snapshot(spark, f"{work_root(spark)}/agora/{job}", tables, carried_max_ids=highest)
+    highest = {
+        name: snapshots.Stored(0, max_id(before[name]), ()) for name in tables if "id" in before[name].columns
+    }
+    folder = snapshots.write_snapshot(spark, f"{work_root(spark)}/agora/{job}", tables, base=highest)
     snapshots.publish(spark, f"{work_root(spark)}/agora/{job}", folder)
     return written
 

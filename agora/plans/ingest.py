@@ -1,18 +1,24 @@
 """Ingest jobs: validate a submission batch, number the accepted rows after the
-stored maximum id, append them to their table and quarantine the rest.
+highest id ever used, and publish them in their table; the rest goes to a quarantine.
 
-Appends write only the new rows, as files added to the table's folder set
-(stored files plus the appended folder), so a batch costs its own size.
+The published tables are those that feeds and pages are read from.  A job that is
+given their ``home`` continues from what was published there last; without one it
+starts from the stored files and publishes in a folder of its own.  Only the new
+rows are written (:mod:`agora.sources.snapshots`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import ingest
 from agora.plans.common import load, run_dir
 from agora.runtime import write_table
-from agora.schemas import COMMENTS, COMMUNITIES, POSTS, USERS
+from agora.schemas import TABLES
+from agora.sources import snapshots
 
 OUTCOME = ["seq", "status", "reason", "id", "created_at"]
 
@@ -85,39 +91,109 @@ FROM flagged
 """
 
 
-def _publish(spark: SparkSession, job: str, outcomes: DataFrame, table_columns: list[str]) -> DataFrame:
-    """Write outcomes, appended rows and the quarantine; return the outcomes."""
+# For each table: where its submissions wait, and which tables they are checked against.
+SUBMISSIONS = {
+    "users": "signups",
+    "communities": "community_submissions",
+    "posts": "post_submissions",
+    "comments": "comment_submissions",
+}
+CHECKED_AGAINST = {
+    "users": ["users"],
+    "communities": ["communities"],
+    "posts": ["posts", "users", "communities"],
+    "comments": ["comments", "users", "posts"],
+}
+CHECKS = {
+    "users": ingest.ingest_users,
+    "communities": ingest.ingest_communities,
+    "posts": ingest.ingest_posts,
+    "comments": ingest.ingest_comments,
+}
+
+
+@dataclass(frozen=True)
+class Forum:
+    """The tables that a job changes, as last published in ``home``.
+
+    Before anything is published there, they are the files in the folder the job was given.
+    """
+
+    spark: SparkSession
+    home: str
+    published: snapshots.Publication | None
+    tables: dict[str, snapshots.Stored]
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, home: str, names: Iterable[str]) -> Forum:
+        published = snapshots.latest_publication(spark, home)
+        tables = snapshots.listed_tables(spark, published.snapshot) if published else {}
+        missing = [name for name in names if name not in tables]
+        return cls(spark, home, published, tables | snapshots.stored_tables(spark, root, missing))
+
+    def read(self, name: str) -> DataFrame:
+        return snapshots.read_stored(self.spark, name, self.tables[name])
+
+
+def check_submissions(
+    name: str, submissions: DataFrame, tables: dict[str, DataFrame], highest: dict[str, int | None], path: str
+) -> DataFrame:
+    """The outcomes of one table's submissions, written to ``path``.
+
+    ``highest`` has the highest id that each table ever used; new ids follow it.
+    """
+    parents = [tables[x] for x in CHECKED_AGAINST[name]]
+    return write_table(CHECKS[name](submissions, *parents, start_after=highest[name] or 0), path)
+
+
+def accepted_and_rejected(outcomes: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that outcomes add: accepted ones to their table, others to its quarantine."""
+    rows = {}
+    for name, checked in outcomes.items():
+        rows[name] = ingest.accepted_rows(checked, TABLES[name].names)
+        rows[f"rejected_{name}"] = ingest.rejected_rows(checked)
+    return rows
+
+
+def ingest_into(spark: SparkSession, root: str, job: str, names: list[str], home: str | None = None) -> tuple[dict[str, DataFrame], str]:
+    """Check the submissions that wait for the tables ``names``, and publish what they add.
+
+    All tables and their quarantines change in one publication in ``home`` (by default a
+    fresh folder).  Returns the outcomes by table, and the published snapshot.
+    """
     run = run_dir(spark, job)
-    written = write_table(outcomes, f"{run}/outcomes")
-    write_table(ingest.accepted_rows(written, table_columns), f"{run}/appended")
-    write_table(ingest.rejected_rows(written), f"{run}/quarantine")
-    return written
+    needed = dict.fromkeys(x for name in names for x in CHECKED_AGAINST[name])
+    forum = Forum.open(spark, root, home or run, needed)
+    tables = {name: forum.read(name) for name in needed}
+    highest = {name: forum.tables[name].max_id for name in needed}
+    waiting = load(spark, root, *(SUBMISSIONS[name] for name in names))
+    outcomes = {
+        name: check_submissions(name, waiting[SUBMISSIONS[name]], tables, highest, f"{run}/outcomes/{name}") for name in names
+    }
+    folder = snapshots.write_snapshot(spark, forum.home, base=forum.tables, appended=accepted_and_rejected(outcomes))
+    snapshots.publish(spark, forum.home, folder, after=forum.published)
+    return outcomes, folder
+
+
+def _ingest_one(spark: SparkSession, root: str, name: str, home: str | None) -> DataFrame:
+    return ingest_into(spark, root, f"ingest_{name}", [name], home)[0][name]
 
 
-def ingest_users(spark: SparkSession, root: str) -> DataFrame:
-    """Sign-ups validated and appended to users with new ids."""
-    t = load(spark, root, "signups", "users")
-    out = _publish(spark, "ingest_users", ingest.ingest_users(t["signups"], t["users"]), USERS.names)
-    return out.select("seq", "username", *OUTCOME[1:])
+def ingest_users(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Sign-ups validated and published in the users table with new ids."""
+    return _ingest_one(spark, root, "users", home).select("seq", "username", *OUTCOME[1:])
 
 
-def ingest_communities(spark: SparkSession, root: str) -> DataFrame:
-    """Community submissions validated and appended with new ids."""
-    t = load(spark, root, "community_submissions", "communities")
-    outcomes = ingest.ingest_communities(t["community_submissions"], t["communities"])
-    out = _publish(spark, "ingest_communities", outcomes, COMMUNITIES.names)
-    return out.select("seq", "name", *OUTCOME[1:])
+def ingest_communities(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Community submissions validated and published in the communities table with new ids."""
+    return _ingest_one(spark, root, "communities", home).select("seq", "name", *OUTCOME[1:])
 
 
-def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Post submissions validated against users and communities and appended."""
-    t = load(spark, root, "post_submissions", "posts", "users", "communities")
-    outcomes = ingest.ingest_posts(t["post_submissions"], t["posts"], t["users"], t["communities"])
-    return _publish(spark, "ingest_posts", outcomes, POSTS.names).select(*OUTCOME)
+def ingest_posts(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Post submissions validated against users and communities and published in the posts table."""
+    return _ingest_one(spark, root, "posts", home).select(*OUTCOME)
 
 
-def ingest_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Comment submissions validated against users and posts and appended."""
-    t = load(spark, root, "comment_submissions", "comments", "users", "posts")
-    outcomes = ingest.ingest_comments(t["comment_submissions"], t["comments"], t["users"], t["posts"])
-    return _publish(spark, "ingest_comments", outcomes, COMMENTS.names).select(*OUTCOME)
+def ingest_comments(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Comment submissions validated against users and posts and published in the comments table."""
+    return _ingest_one(spark, root, "comments", home).select(*OUTCOME)

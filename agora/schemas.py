@@ -70,6 +70,10 @@ POST_SUBMISSIONS = _schema(
 COMMENT_SUBMISSIONS = _schema(
     ("seq", ID), ("ts", TS), ("user_id", ID), ("post_id", ID), ("text", TEXT)
 )
+# What people asked to have erased: mostly one of the three ids is set.
+ERASURE_REQUESTS = _schema(
+    ("seq", ID), ("ts", TS), ("user_id", ID), ("community_id", ID), ("post_id", ID)
+)
 
 # Reduced tables the jobs write.
 VOTES = _schema(
@@ -95,6 +99,7 @@ TABLES: dict[str, StructType] = {
     "community_submissions": COMMUNITY_SUBMISSIONS,
     "post_submissions": POST_SUBMISSIONS,
     "comment_submissions": COMMENT_SUBMISSIONS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 # Column limits of the stored tables, in Unicode code points.
