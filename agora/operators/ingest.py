@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from agora.functions.names import name_key
 from agora.operators.numbering import number_rows
 from agora.runtime import left_join_on_key
+from agora.schemas import TABLES
 
 OUTCOME_COLUMNS = ["seq", "status", "reason", "id", "created_at"]
 
@@ -79,6 +80,7 @@ def assign_ids(outcomes: DataFrame, start_after: int) -> DataFrame:
         numbered.withColumn("id", F.col("_n") + start_after)
         .withColumn("status", F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")))
         .withColumn("created_at", F.when(accepted, whole_second("ts")))
+        .drop("_n")
     )
 
 
@@ -189,3 +191,12 @@ def accepted_rows(outcomes: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rejected_rows(outcomes: DataFrame) -> DataFrame:
     """Rejected outcomes with every submitted column and the reason."""
     return outcomes.where(F.col("status") == "rejected").drop("status", "id", "created_at")
+
+
+def accepted_and_rejected(outcomes: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that outcomes add: accepted ones to their table, others to its quarantine."""
+    rows = {}
+    for name, checked in outcomes.items():
+        rows[name] = accepted_rows(checked, TABLES[name].names)
+        rows[f"rejected_{name}"] = rejected_rows(checked)
+    return rows

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from agora.operators import ingest
 from agora.plans.common import load, run_dir
 from agora.runtime import write_table
-from agora.schemas import TABLES
 from agora.sources import snapshots
 
 OUTCOME = ["seq", "status", "reason", "id", "created_at"]
@@ -121,15 +120,16 @@ class Forum:
 
     spark: SparkSession
     home: str
-    published: snapshots.Publication | None
+    published: snapshots.Publication
     tables: dict[str, snapshots.Stored]
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, home: str, names: Iterable[str]) -> Forum:
-        published = snapshots.latest_publication(spark, home)
-        tables = snapshots.listed_tables(spark, published.snapshot) if published else {}
+    def open(cls, spark: SparkSession, root: str, home: str | None, run: str, names: Iterable[str]) -> Forum:
+        """Without a ``home``, the job publishes in the folder of its ``run``."""
+        published = snapshots.latest_publication(spark, home) if home else snapshots.NOTHING
+        tables = snapshots.listed_tables(spark, published.snapshot) if published != snapshots.NOTHING else {}
         missing = [name for name in names if name not in tables]
-        return cls(spark, home, published, tables | snapshots.stored_tables(spark, root, missing))
+        return cls(spark, home or run, published, tables | snapshots.stored_tables(spark, root, missing))
 
     def read(self, name: str) -> DataFrame:
         return snapshots.read_stored(self.spark, name, self.tables[name])
@@ -146,15 +146,6 @@ def check_submissions(
     return write_table(CHECKS[name](submissions, *parents, start_after=highest[name] or 0), path)
 
 
-def accepted_and_rejected(outcomes: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The rows that outcomes add: accepted ones to their table, others to its quarantine."""
-    rows = {}
-    for name, checked in outcomes.items():
-        rows[name] = ingest.accepted_rows(checked, TABLES[name].names)
-        rows[f"rejected_{name}"] = ingest.rejected_rows(checked)
-    return rows
-
-
 def ingest_into(spark: SparkSession, root: str, job: str, names: list[str], home: str | None = None) -> tuple[dict[str, DataFrame], str]:
     """Check the submissions that wait for the tables ``names``, and publish what they add.
 
@@ -163,14 +154,14 @@ def ingest_into(spark: SparkSession, root: str, job: str, names: list[str], home
     """
     run = run_dir(spark, job)
     needed = dict.fromkeys(x for name in names for x in CHECKED_AGAINST[name])
-    forum = Forum.open(spark, root, home or run, needed)
+    forum = Forum.open(spark, root, home, run, needed)
     tables = {name: forum.read(name) for name in needed}
     highest = {name: forum.tables[name].max_id for name in needed}
     waiting = load(spark, root, *(SUBMISSIONS[name] for name in names))
     outcomes = {
         name: check_submissions(name, waiting[SUBMISSIONS[name]], tables, highest, f"{run}/outcomes/{name}") for name in names
     }
-    folder = snapshots.write_snapshot(spark, forum.home, base=forum.tables, appended=accepted_and_rejected(outcomes))
+    folder = snapshots.write_snapshot(spark, forum.home, base=forum.tables, appended=ingest.accepted_and_rejected(outcomes))
     snapshots.publish(spark, forum.home, folder, after=forum.published)
     return outcomes, folder
 

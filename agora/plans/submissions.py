@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import erasure, pages, sessions
 from agora.operators.cards import cards_from_votes
+from agora.operators.ingest import accepted_and_rejected
 from agora.operators.votes import reduce_votes, votes_of_known_users
 from agora.plans.common import load, run_dir
 from agora.plans.feeds import CARDS_SQL
@@ -17,7 +18,6 @@ from agora.plans.ingest import (
     INGEST_USERS_SQL,
     SUBMISSIONS,
     Forum,
-    accepted_and_rejected,
     check_submissions,
     ingest_into,
 )
@@ -129,7 +129,7 @@ def ingest_after_erasure(spark: SparkSession, root: str, home: str | None = None
     per submission: ``table_name, seq, status, reason, id``.
     """
     run = run_dir(spark, "ingest_after_erasure")
-    forum = Forum.open(spark, root, home or run, SUBMISSIONS)
+    forum = Forum.open(spark, root, home, run, SUBMISSIONS)
     logs = load(spark, root, "erasure_requests", "vote_log", "session_log", *SUBMISSIONS.values())
     t = {name: forum.read(name) for name in SUBMISSIONS}
     votes, _ = reduce_votes(logs["vote_log"], t["users"], t["posts"])

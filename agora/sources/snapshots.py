@@ -28,7 +28,7 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from agora.schemas import TABLES
 from agora.sources.tables import read_table, table_path
@@ -42,7 +42,7 @@ MANIFEST = StructType([
 PUBLICATIONS = StructType([
     StructField("number", LongType()),
     StructField("snapshot", StringType()),
-    StructField("batch_id", LongType()),
+    StructField("batches", MapType(StringType(), LongType())),
     StructField("published_at", TimestampType()),
 ])
 
@@ -67,9 +67,15 @@ class Stored:
 
 @dataclass(frozen=True)
 class Publication:
+    """``batches`` has the last micro-batch of each stream that the snapshot includes."""
+
     number: int
     snapshot: str
-    batch_id: int | None
+    batches: dict[str, int]
+
+
+# What a folder is at before its first publication.
+NOTHING = Publication(0, "", {})
 
 
 def stored_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, Stored]:
@@ -136,29 +142,30 @@ def _publications(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PUBLICATIONS).option("recursiveFileLookup", True).parquet(f"{root.rstrip('/')}/publications")
 
 
-def latest_publication(spark: SparkSession, root: str) -> Publication | None:
-    """The publication that readers see, or None before the first."""
+def latest_publication(spark: SparkSession, root: str) -> Publication:
+    """The publication that readers see."""
     try:
         # Of entries that two writers numbered alike, every reader picks the same.
         row = _publications(spark, root).orderBy(F.desc("number"), "snapshot").first()
     except AnalysisException as error:  # nothing published yet: the log folder does not exist
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return Publication(row["number"], row["snapshot"], row["batch_id"]) if row else None
+        return NOTHING
+    return Publication(row["number"], row["snapshot"], row["batches"] or {}) if row else NOTHING
 
 
 def publish(
-    spark: SparkSession, root: str, folder: str, after: Publication | None = None, batch_id: int | None = None
+    spark: SparkSession, root: str, folder: str, after: Publication | None = None, batch: dict[str, int] | None = None
 ) -> None:
     """Make ``folder`` the current snapshot.
 
     ``after`` is the publication that the snapshot builds on; if another one came since,
-    :class:`Conflict` is raised and readers keep seeing that one.  ``batch_id`` is the last
-    micro-batch of a stream that the snapshot includes.
+    :class:`Conflict` is raised and readers keep seeing that one.  ``batch`` names a stream
+    and its micro-batch that the snapshot adds.
     """
-    number = (after or latest_publication(spark, root) or Publication(0, "", None)).number + 1
-    entry = [(number, folder, batch_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+    last = after or latest_publication(spark, root)
+    number = last.number + 1
+    entry = [(number, folder, last.batches | (batch or {}), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
     # A folder for each entry, as two jobs can't write to one folder at the same time.
     spark.createDataFrame(entry, PUBLICATIONS).coalesce(1).write.parquet(
         f"{root.rstrip('/')}/publications/{number:012d}-{uuid.uuid4().hex}"
@@ -170,7 +177,7 @@ def publish(
 def current_snapshot(spark: SparkSession, root: str) -> str:
     """The most recently published snapshot folder."""
     latest = latest_publication(spark, root)
-    if latest is None:
+    if latest == NOTHING:
         raise FileNotFoundError(f"no snapshot published under {root}")
     return latest.snapshot
 

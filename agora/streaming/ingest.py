@@ -1,73 +1,51 @@
-"""Submissions validated as they stream in, accepted rows numbered after the
-stored maximum id.
+"""Submissions validated as they stream in, and published with fresh ids.
 
-Each micro-batch checks its rows against the static tables, numbers its
-accepted rows by ``seq`` after the highest id any earlier batch assigned (kept
-in a small high-water log, so a retried batch reassigns the same ids), and
-writes its outcomes to the folder of its batch id.
+Each micro-batch checks its rows against the static tables and numbers its accepted
+rows by ``seq`` after the highest id on record.  One publication adds the accepted rows to
+their table, the others to its quarantine, and moves the record of the highest id.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from agora.operators.ingest import assign_ids
-from agora.streaming import sinks
+from agora.operators.ingest import accepted_and_rejected, assign_ids
+from agora.runtime import write_table
+from agora.sources import snapshots
+from agora.sources.snapshots import Stored
+from agora.streaming.publication import publish_batches
 
-OUTCOME = StructType([
-    StructField("seq", LongType()),
-    StructField("status", StringType()),
-    StructField("reason", StringType()),
-    StructField("id", LongType()),
-    StructField("created_at", TimestampNTZType()),
-])
-HIGH_WATER = StructType([StructField("batch_id", LongType()), StructField("high", LongType())])
-
-
-def _high_water(spark: SparkSession, out: str, batch_id: int, stored_max: int) -> int:
-    try:
-        log = spark.read.schema(HIGH_WATER).parquet(f"{out}/_high_water")
-    except AnalysisException as error:  # no batch finished yet: the log folder does not exist
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return stored_max
-    high = log.where(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
-    return max(stored_max, high or 0)
+OUTCOME = ["seq", "status", "reason", "id", "created_at"]
 
 
 def start_ingest(
     stream: DataFrame,
     check: Callable[[DataFrame], DataFrame],
-    stored_max: int,
-    out: str,
+    table: str,
+    stored: Stored,
+    home: str,
     checkpoint: str,
     trigger: dict | None = None,
 ):
-    """``check`` adds the ``reason`` column to a batch of submissions."""
+    """``check`` adds the ``reason`` column to a batch of submissions for ``table``.
+
+    ``stored`` is the table to begin with, where ``home`` has none yet.
+    """
     spark = stream.sparkSession
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        start = _high_water(spark, out, batch_id, stored_max)
-        outcomes = assign_ids(check(batch), start)
-        written = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
-        high = written.agg(F.max("id")).first()[0] or start
-        spark.createDataFrame([(batch_id, high)], HIGH_WATER).coalesce(1).write.mode("append").parquet(
-            f"{out}/_high_water"
-        )
+    def build(batch: DataFrame, tables: dict[str, Stored], number: int) -> str:
+        tables = {table: stored} | tables
+        path = f"{home}/outcomes/{number}-{uuid.uuid4().hex}"
+        outcomes = write_table(assign_ids(check(batch), tables[table].max_id or 0), path)
+        added = accepted_and_rejected({table: outcomes}) | {f"{table}_outcomes": outcomes.select(*OUTCOME)}
+        return snapshots.write_snapshot(spark, home, base=tables, appended=added)
 
-    return (
-        stream.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return publish_batches(stream, home, build, checkpoint, trigger)
 
 
-def outcomes(spark: SparkSession, out: str) -> DataFrame:
+def outcomes(spark: SparkSession, home: str, table: str) -> DataFrame:
     """Outcome of every submission read so far (``seq, status, reason, id, created_at``)."""
-    return sinks.read_batches(spark, f"{out}/outcomes", OUTCOME).select(*OUTCOME.names)
+    return snapshots.read_snapshot(spark, snapshots.current_snapshot(spark, home))[f"{table}_outcomes"]

@@ -1,123 +1,38 @@
 """Open sessions kept current from a stream of logins and logouts.
 
-The outcome of a token's log depends on its rows in ``seq`` order, and files
-may arrive in any order, so the state of each token keeps its distinct rows
-(seq, kind, user, time) and replays the open/close rules over them whenever a
-new row for the token arrives.  Tokens are independent, so the replay runs per
-key in ``applyInPandasWithState`` and only touched tokens are replayed.  Each
-micro-batch emits the touched tokens with their open session (or none), and
-``foreachBatch`` writes them to the folder of its batch id; the current open
-set is, per token, the row of the latest batch that is open.
+What a login or logout does depends on all rows of its token in ``seq`` order, and files
+may arrive in any order.  So each micro-batch adds its rows to the stored log and replays the
+log of the tokens that it touches, with the replay of the batch job, which spreads a
+token with a very long log over several tasks.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
-
-from agora.runtime import left_join_on_key, ship_by_value
-from agora.streaming import sinks
-
-ship_by_value(__name__)
-
-STATE_SCHEMA = "events STRING"
-OUTPUT_SCHEMA = "token STRING, is_open BOOLEAN, user_id LONG, opened_seq LONG, opened_at TIMESTAMP_NTZ"
-SESSION_CHANGE = StructType([
-    StructField("token", StringType()),
-    StructField("is_open", BooleanType()),
-    StructField("user_id", LongType()),
-    StructField("opened_seq", LongType()),
-    StructField("opened_at", TimestampNTZType()),
-])
-
-
-def replay(events: dict[int, list]) -> tuple | None:
-    """Run the open/close rules over one token's rows; return the open session
-    as ``(user_id, seq, micros)`` or None.  ``events`` maps seq to
-    ``[close_last, valid_open, user_id, micros]``."""
-    session = None
-    for seq, (close_last, valid_open, user_id, micros) in sorted(
-        events.items(), key=lambda kv: (kv[0], kv[1][0])
-    ):
-        if close_last:
-            session = None
-        elif valid_open and session is None:
-            session = (user_id, seq, micros)
-    return session
-
-
-def advance_token(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (token,) = key
-    events = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-    before = replay(events) if events else None
-    for pdf in batches:
-        stamps = pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64")
-        for seq, action, valid, user_id, micros in zip(
-            pdf["seq"], pdf["action"], pdf["valid_open"], pdf["user_id"], stamps
-        ):
-            events[int(seq)] = [
-                0 if action == "open" else 1,
-                bool(valid),
-                None if pd.isna(user_id) else int(user_id),
-                int(micros),
-            ]
-    state.update((json.dumps(events),))
-    after = replay(events)
-    if after == before:
-        return
-    yield pd.DataFrame({
-        "token": [token],
-        "is_open": [after is not None],
-        "user_id": pd.array([after[0] if after else None], dtype="Int64"),
-        "opened_seq": pd.array([after[1] if after else None], dtype="Int64"),
-        "opened_at": pd.to_datetime([after[2]], unit="us") if after else pd.Series([pd.NaT], dtype="datetime64[us]"),
-    })
 
+from agora.operators.sessions import open_sessions
+from agora.sources import snapshots
+from agora.sources.snapshots import Stored
+from agora.streaming.publication import add_changes, current_rows, new_rows, publish_batches
 
-def session_changes(stream: DataFrame, users: DataFrame) -> DataFrame:
-    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
-    rows = left_join_on_key(stream, known, "user_id").select(
-        "token", "seq", "ts", "action", "user_id",
-        ((F.col("action") == "open") & F.col("_known").isNotNull()).alias("valid_open"),
-    )
-    return rows.groupBy("token").applyInPandasWithState(
-        advance_token, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
+def start_sessions(stream: DataFrame, users: DataFrame, home: str, checkpoint: str, trigger: dict | None = None):
+    """Publish the session log read so far and the open session of each token in ``home``."""
+    spark = stream.sparkSession
 
-def start_sessions(stream: DataFrame, users: DataFrame, out: str, checkpoint: str,
-                   trigger: dict | None = None):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, f"{out}/session_changes", batch_id)
+    def build(batch: DataFrame, tables: dict[str, Stored], number: int) -> str:
+        logged = snapshots.listed_tables(
+            spark, snapshots.write_snapshot(spark, home, base=tables, appended={"session_log": batch})
+        )
+        touched = new_rows(spark, "session_log", logged).select("token").distinct()
+        log = snapshots.read_stored(spark, "session_log", logged["session_log"])
+        replayed = open_sessions(log.join(touched, "token", "left_semi"), users)
+        # A token without an open session gets a row of nulls, which replaces its earlier one.
+        return add_changes(home, logged, "session_changes", touched.join(replayed, "token", "left"), "token", number)
 
-    return (
-        session_changes(stream, users)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return publish_batches(stream, home, build, checkpoint, trigger)
 
 
-def current_sessions(spark: SparkSession, out: str) -> DataFrame:
-    changes = sinks.read_batches(spark, f"{out}/session_changes", SESSION_CHANGE)
-    latest = changes.groupBy("token").agg(
-        F.max_by(F.struct("is_open", "user_id", "opened_seq", "opened_at"), "batch_id").alias("s")
-    )
-    return latest.where(F.col("s.is_open")).select(
-        "token", "s.user_id", "s.opened_seq", "s.opened_at"
-    )
+def current_sessions(spark: SparkSession, home: str) -> DataFrame:
+    return current_rows(spark, home, "session_changes", "token").where(F.col("opened_seq").isNotNull())

@@ -11,8 +11,9 @@ emits only the pairs whose winner changed, and ``foreachBatch``:
   ``new - old`` contributions summed per post are the tally deltas: a flip
   moves a score by two, a retraction removes its vote from the counts, and a
   write older than the winner emits nothing;
-* adds the deltas to the newest tally version before its own, writing its
-  version, and republishes the top feed from it.
+* writes the deltas to the folder of its batch id too.  A post's tally is the sum of its
+  deltas, so a batch costs no more than what it changed, and republishes the top
+  feed from them.
 
 A retried batch recomputes the same rows from the same inputs and overwrites
 its own folders.  No Python runs per row or per pair.
@@ -35,6 +36,10 @@ from agora.schemas import VOTES
 from agora.streaming import sinks
 
 VOTE_SCHEMA = VOTES
+FEED_SCHEMA = (
+    "rank int, id long, title string, url string, created_at timestamp_ntz, vote_score long, num_upvotes long, "
+    "num_downvotes long, user_id long, username string, community_id long, community_name string"
+)
 TALLY_SCHEMA = StructType(
     [StructField(c, LongType()) for c in ("post_id", "vote_score", "num_upvotes", "num_downvotes")]
 )
@@ -94,10 +99,23 @@ def previous_winners(spark: SparkSession, out: str, changed: DataFrame, batch_id
     )
 
 
+def tallies_so_far(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Tallies after all batches below ``before``: the newest folded base and the deltas since."""
+    base = sinks.latest_version(spark, f"{out}/tally_base", before=before)
+    deltas = sinks.read_batches(spark, f"{out}/tally_changes", TALLY_SCHEMA)
+    if before is not None:
+        deltas = deltas.where(F.col("batch_id") < F.lit(before))
+    if base is not None:
+        folded = sinks.read_version(spark, f"{out}/tally_base", TALLY_SCHEMA, base)
+        deltas = folded.unionByName(deltas.where(F.col("batch_id") > F.lit(base)).drop("batch_id"))
+    return deltas.groupBy("post_id").agg(*(F.sum(c).alias(c) for c in TALLY_COLUMNS))
+
+
 def compact_vote_changes(spark: SparkSession, out: str, through_batch: int) -> DataFrame:
     """Fold every change batch up to ``through_batch`` (already committed) into
-    one base version holding the latest row per pair, so later lookups and
-    readers scan the base plus the few batches after it."""
+    one base version holding the latest row per pair, and the deltas into one row per
+    post, so later lookups and readers scan the base plus the few batches after it."""
+    sinks.write_version(tallies_so_far(spark, out, before=through_batch + 1), f"{out}/tally_base", through_batch)
     folded = latest_per_pair(votes_so_far(spark, out, before=through_batch + 1))
     return sinks.write_version(folded, f"{out}/vote_base", through_batch)
 
@@ -116,33 +134,18 @@ def tally_deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
     )
 
 
-def add_deltas(tallies: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    if tallies is None:
-        return deltas.select("post_id", *[F.col(c).cast(LongType()).alias(c) for c in TALLY_COLUMNS])
-    return tallies.join(deltas.withColumnsRenamed({c: f"d_{c}" for c in TALLY_COLUMNS}), "post_id", "full").select(
-        "post_id",
-        *[
-            (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).cast(LongType()).alias(c)
-            for c in TALLY_COLUMNS
-        ],
-    )
-
-
 def current_votes(spark: SparkSession, out: str) -> DataFrame:
     """Vote state: per pair, the row of its latest batch of changes."""
     return latest_per_pair(votes_so_far(spark, out))
 
 
 def current_tallies(spark: SparkSession, out: str) -> DataFrame:
-    version = sinks.latest_version(spark, f"{out}/tallies")
-    if version is None:
-        return spark.createDataFrame([], TALLY_SCHEMA)
-    return sinks.read_version(spark, f"{out}/tallies", TALLY_SCHEMA, version)
+    return tallies_so_far(spark, out)
 
 
 def current_feed(spark: SparkSession, out: str) -> DataFrame:
-    version = sinks.latest_version(spark, f"{out}/feed")
-    return spark.read.parquet(f"{out}/feed/v={version}")
+    """The feed as last republished; empty before the first micro-batch."""
+    return sinks.read_version(spark, f"{out}/feed", FEED_SCHEMA, sinks.latest_version(spark, f"{out}/feed"))
 
 
 def start_vote_state(
@@ -166,11 +169,9 @@ def start_vote_state(
             compact_vote_changes(spark, out, batch_id - 1)
         changed = sinks.write_batch(batch, f"{out}/vote_changes", batch_id)
         deltas = tally_deltas(changed, previous_winners(spark, out, changed, batch_id))
-        before = sinks.latest_version(spark, f"{out}/tallies", before=batch_id)
-        previous = None if before is None else sinks.read_version(spark, f"{out}/tallies", TALLY_SCHEMA, before)
-        tallies = sinks.write_version(add_deltas(previous, deltas), f"{out}/tallies", batch_id)
+        sinks.write_batch(deltas, f"{out}/tally_changes", batch_id)
         if communities is not None:
-            cards = post_cards(posts, users, communities, tallies)
+            cards = post_cards(posts, users, communities, tallies_so_far(spark, out, before=batch_id + 1))
             sinks.write_version(feed(cards, "top", columns=FEED_COLUMNS), f"{out}/feed", batch_id)
 
     return (
@@ -204,8 +205,11 @@ def start_vote_table(
 
 def rejected_vote_stream(stream: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     """Invalid writes with the first failing reason, each ``seq`` once."""
-    known_users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_u"))
-    known_posts = posts.select(F.col("id").alias("post_id"), F.lit(True).alias("_p"))
+    known_users = users.select(F.col("id").alias("_user"), F.lit(True).alias("_u"))
+    known_posts = posts.select(F.col("id").alias("_post"), F.lit(True).alias("_p"))
+    # A write without a key is settled without the joins; a number of its own keeps all of
+    # these from meeting in one task.
+    apart = -1 - F.col("seq")
     reason = (
         F.when(~direction_valid(F.col("direction")), F.lit("bad_direction"))
         .when(F.col("user_id").isNull() | F.col("post_id").isNull(), F.lit("missing_key"))
@@ -213,8 +217,9 @@ def rejected_vote_stream(stream: DataFrame, users: DataFrame, posts: DataFrame)
         .when(F.col("_p").isNull(), F.lit("unknown_post"))
     )
     return (
-        stream.join(known_users, "user_id", "left")
-        .join(known_posts, "post_id", "left")
+        stream.withColumns({"_user": F.coalesce("user_id", apart), "_post": F.coalesce("post_id", apart)})
+        .join(known_users, "_user", "left")
+        .join(known_posts, "_post", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(*REJECT_COLUMNS)
