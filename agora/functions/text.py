@@ -7,8 +7,8 @@ regex engine's own scan), so ``split`` yields the text between matches and
 unknown ones are put back with their colons, and the pieces are zipped back
 together.  The dictionary is a table that the codes are joined to.
 
-Markdown: raw HTML is escaped first, then each blank-line separated block
-becomes a heading (``#`` to ``######``), a bullet list (every line starting
+Markdown: raw HTML is escaped first, and fenced code is set apart, blank lines and marks
+in it included.  Of the rest, each blank-line separated block becomes a heading (``#`` to ``######``), a bullet list (every line starting
 with ``-``, ``*`` or ``+``), an ordered list (``1.`` or ``1)``) or a ``<p>`` paragraph with ``<br>`` line breaks,
 and inline code, strong, emphasis and http(s) links are rendered; shortcodes are expanded last, as the
 forum does.
@@ -113,12 +113,28 @@ def _block(block: Column) -> Column:
     )
 
 
+# A line of three or more backticks or tildes, up to one with as many or to the end of the text.
+FENCED = r"(?ms)^ {0,3}(`{3,}|~{3,})[^`\n]*$\n?(.*?)(?:^ {0,3}\1[`~]*[ \t]*$|\z)"
+
+
+def _blocks(text: Column) -> Column:
+    """The blocks of a text without fenced code, rendered."""
+    blocks = F.filter(
+        F.split(F.trim(text, F.lit("\n")), r"\n[ \t]*\n+", -1),
+        lambda b: F.length(F.trim(b)) > 0,
+    )
+    return F.transform(blocks, lambda b: _block(F.trim(b)))
+
+
 def markdown_html(text: Column) -> Column:
     """Markdown subset to HTML with raw HTML escaped; null stays null."""
     normalized = F.regexp_replace(escape_html(text), r"\r\n?", "\n")
-    blocks = F.filter(
-        F.split(F.trim(normalized, F.lit("\n")), r"\n[ \t]*\n+", -1),
-        lambda b: F.length(F.trim(b)) > 0,
+    pieces = F.split(normalized, FENCED, -1)
+    code = F.transform(
+        F.regexp_extract_all(normalized, F.lit(FENCED), F.lit(2)),
+        lambda x: F.array(F.concat(F.lit("<pre><code>"), x, F.lit("</code></pre>"))),
     )
-    paragraphs = F.transform(blocks, lambda b: _block(F.trim(b)))
-    return F.when(text.isNotNull(), F.array_join(paragraphs, "\n"))
+    # A text without fences is one piece, which is also where every text starts.
+    between = F.transform(pieces, _blocks)
+    after = F.zip_with(code, F.slice(between, 2, F.size(between) - 1), lambda x, rest: F.concat(x, rest))
+    return F.when(text.isNotNull(), F.array_join(F.concat(F.element_at(between, 1), F.flatten(after)), "\n"))

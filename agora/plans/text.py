@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import markdown_html, with_expanded
-from agora.plans.common import load
+from agora.plans.common import load, run_dir
+from agora.runtime import write_table
 
 
 def _expansion_sql(table: str, column: str, out: str) -> str:
@@ -54,15 +55,18 @@ def expand_comment_shortcodes(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id", "text_expanded")
 
 
+def _rendered(spark: SparkSession, root: str, table: str, column: str, out: str) -> DataFrame:
+    texts = load(spark, root, table)[table].select("id", column, markdown_html(F.col(column)).alias(out))
+    # Written once, as the expansion reads its input several times.
+    written = write_table(texts, f"{run_dir(spark, f'render_{table}')}/rendered")
+    return with_expanded(written, "id", F.col(out), _shortcodes(spark, root), out).select("id", column, out)
+
+
 def render_title_markup(spark: SparkSession, root: str) -> DataFrame:
     """Every post title rendered to HTML (escaped, Markdown, then shortcodes)."""
-    posts = load(spark, root, "posts")["posts"].select("id", "title")
-    out = with_expanded(posts, "id", markdown_html(F.col("title")), _shortcodes(spark, root), "title_html")
-    return out.select("id", "title", "title_html")
+    return _rendered(spark, root, "posts", "title", "title_html")
 
 
 def render_comment_markup(spark: SparkSession, root: str) -> DataFrame:
     """Every comment text rendered to HTML (escaped, Markdown, then shortcodes)."""
-    comments = load(spark, root, "comments")["comments"].select("id", "text")
-    out = with_expanded(comments, "id", markdown_html(F.col("text")), _shortcodes(spark, root), "text_html")
-    return out.select("id", "text", "text_html")
+    return _rendered(spark, root, "comments", "text", "text_html")

@@ -52,10 +52,6 @@ def read_table(
     return spark.read.schema(schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
-
-
 def load_report(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Read each table with its declared schema (refusing mismatches) and report
     ``table_name, rows``; repeated rows are counted."""

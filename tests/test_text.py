@@ -87,3 +87,19 @@ def test_code_spans_and_links_stay_literal(spark):
 def test_longest_comment_of_list_lines_renders(spark):
     html = rendered(spark, ["\n".join(["- a"] * 2500)], {})[0]
     assert html == "<ul>" + "<li>a</li>" * 2500 + "</ul>"
+
+
+def test_fenced_code_stays_literal(spark):
+    fenced = "see *this*:\n\n```sh\n# not a heading\n\n- <b> *x* __y__\n```\n\n- item\n\n~~~~\n```\n~~~\n~~~~\nafter"
+    assert rendered(spark, [fenced, "```\nopen\n\n1. end", "```\n```", "a ``` b"], {}) == [
+        "<p>see <em>this</em>:</p>\n<pre><code># not a heading\n\n- &lt;b&gt; *x* __y__\n</code></pre>\n"
+        "<ul><li>item</li></ul>\n<pre><code>```\n~~~\n</code></pre>\n<p>after</p>",
+        "<pre><code>open\n\n1. end</code></pre>",
+        "<pre><code></code></pre>",
+        "<p>a ``` b</p>",
+    ]
+
+
+def test_longest_fenced_comment_renders(spark):
+    code = "x *y*\n\n" * 1400
+    assert rendered(spark, [f"```\n{code}```"], {}) == [f"<pre><code>{code}</code></pre>"]
