@@ -21,21 +21,27 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.llm import files
+from agora.llm import arrays, files
 from agora.runtime import write_table
 
 READ_IDS = 1 << 21  # ids read from a file at once
-CACHED_UNITS = 1 << 18
-
-# A word with the white space before it.  Between a word and the white space after
-# it the tokenizer always splits, so the units of a text can be encoded one by one.
-_UNIT = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-# Rarer white space may join a run with the common one; such texts are encoded whole.
-_RARE_SPACE = re.compile(r"[^\S \t\n\r]|[\x1c-\x1f\x85]")
+BATCH_BYTES = 1 << 24  # text encoded at once
+CACHED_WORDS = 1 << 19  # distinct words remembered, at least
+JOINED_WORDS = 2048  # new words encoded as one text
+
+# The tokenizer always cuts a text before a space, unless white space stands on both sides of
+# it, between a letter or digit and common punctuation, and between a single new line and a letter.
+_CUT = "\x01"
+_BEFORE_PUNCTUATION = r"([A-Za-z0-9])([.,;:!?\n])"
+_BEFORE_LINE = r"([^\s\p{Z}\x{0B}\x{85}]\n)([A-Za-z])"
+# Texts with such white space, or with the characters that serve as marks here, are encoded whole.
+_ASIDE = "\x02"
+_WHOLE = r"(?:^|[\s\p{Z}\x{0B}\x{85}]) (?:$|[\s\p{Z}\x{0B}\x{85}])|[\x01\x02]"
 
 _BIT = np.arange(8, dtype=np.uint8)
 _BITS = (np.arange(256, dtype=np.uint8)[:, None] >> _BIT) & 1
@@ -88,8 +94,29 @@ class EliasFano:
         return cls(head["n"], head["width"], np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8))
 
 
-class UnitEncoder:
-    """Encodes texts with a tokenizer file, each distinct word of a batch once."""
+class Remembered:
+    """The ids of recent words.  What wasn't asked for while as many others came is forgotten."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """The words that have to be learned; the others are in ``known`` from now on."""
+        if len(self.known) >= CACHED_WORDS:
+            self.known, self.earlier = {}, self.known
+        new = words.difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((x, self.earlier[x]) for x in again)
+        return list(new.difference(again))
+
+
+class WordEncoder:
+    """Encodes texts with a tokenizer file, each distinct word of many texts once.
+
+    Arrow cuts the texts into words, finds the distinct ones and puts the ids in order, so Python
+    handles nothing but distinct words.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
@@ -97,26 +124,58 @@ class UnitEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        units = [[x] if _RARE_SPACE.search(x) else _UNIT.findall(x) for x in texts]
-        new = list({u for x in units for u in x if u not in self.known})
-        for first in range(0, len(new), 4096):
-            part = new[first : first + 4096]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((u, np.array(e.ids, self.dtype).tobytes()) for u, e in zip(part, found, strict=True))
-        get = self.known.__getitem__
-        ids = [b"".join(map(get, x)) for x in units]
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        return ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+        # The vocabulary writes each byte as one character.
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.words = Remembered()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the number of ids of each.  A null has none."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, _WHOLE)
+        aside = texts.filter(whole).to_pylist()
+        cut = pc.replace_substring_regex(texts, _BEFORE_PUNCTUATION, rf"\1{_CUT}\2")
+        cut = pc.replace_substring_regex(cut, _BEFORE_LINE, rf"\1{_CUT}\2")
+        cut = pc.replace_substring(cut, " ", f"{_CUT} ")
+        if aside:
+            cut = pc.replace_with_mask(cut, whole, pa.array([f"{_ASIDE}{i}" for i in range(len(aside))], cut.type))
+        split = pc.split_pattern(cut, _CUT)
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary.to_pylist(), aside), pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        first = split.offsets.to_numpy() - split.offsets[0].as_py()
+        counts = np.diff(np.frombuffer(ends, np.int64)[first]) // self.dtype.itemsize
+        return np.frombuffer(data, self.dtype, int(counts.sum())), counts
+
+    def _ids(self, words: list[str], aside: list[str]) -> list[bytes]:
+        found = dict(zip((f"{_ASIDE}{i}" for i in range(len(aside))), self._encode(aside), strict=True))
+        self._learn(self.words.missing(set(words).difference(found)))
+        known = self.words.known
+        return [found[x] if x in found else known[x] for x in words] if found else list(map(known.__getitem__, words))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+
+    def _learn(self, new: list[str]) -> None:
+        # Words that start with a space can be encoded end to end, and their ids told apart by length.
+        joined = [x for x in new if x[:1] == " " and x[1:2].strip() and x[-1].strip()]
+        alone = list(set(new).difference(joined))
+        self.words.known.update(zip(alone, self._encode(alone), strict=True))
+        for first in range(0, len(joined), JOINED_WORDS):
+            part = joined[first : first + JOINED_WORDS]
+            data = self._encode(["".join(part)])[0]
+            ends = np.cumsum(self.n_bytes[np.frombuffer(data, self.dtype)])
+            lengths = pc.binary_length(pa.array(part)).to_numpy()
+            cuts = ((np.searchsorted(ends, np.cumsum(lengths)) + 1) * self.dtype.itemsize).tolist()
+            self.words.known.update((x, data[a:b]) for x, a, b in zip(part, [0, *cuts[:-1]], cuts, strict=True))
 
 
 @lru_cache(maxsize=1)
-def unit_encoder(path: str) -> UnitEncoder:
-    return UnitEncoder(path)
+def word_encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def write_token_files(
@@ -135,19 +194,18 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = unit_encoder(tokenizer_path), None
+        encoder = word_encoder(tokenizer_path)
         keys, lengths, nulls, out, path = [], [], 0, None, ""
         for batch in batches:
             if not batch.num_rows:
                 continue
             if out is None:
                 path, out = files.create(folder, ".tokens")
-                end = np.array([end_id], encoder.dtype).tobytes()
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                ids = encoder.encode([x or "" for x in part.column(1).to_pylist()])
-                lengths.append(np.array([len(x) // encoder.dtype.itemsize + 1 for x in ids]))
-                out.write(end.join([*ids, b""]))
+            offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())])
+            for a, b in arrays.blocks(offsets, BATCH_BYTES):
+                ids, counts = encoder.encode(batch.column(1).slice(a, b - a))
+                lengths.append(counts + 1)
+                out.write(np.insert(ids, np.cumsum(counts), end_id).tobytes())
             key = batch.column(0)
             nulls += key.null_count
             keys.append(key.drop_null().to_numpy())

@@ -3,10 +3,12 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -135,6 +137,42 @@ def test_tree_codec_equals_one_call(texts):
         assert small.decode(ids) == (text or "").encode()
 
 
+def test_long_runs_of_white_space():
+    ranks = {bytes([i]): i for i in range(256)} | {b"  ": 256, b"    ": 257, b" a": 258}
+    codec = bpe.TreeCodec(ranks)
+    for spaces in (2_000_000, 2_000_001):
+        # Four spaces to a token, but for the one that goes with the letter.
+        ids = codec.encode(" " * spaces + "a")
+        assert ids.tolist() == [257] * ((spaces - 1) // 4) + [256, 32][: (spaces - 1) % 4 - 1 or 1] * ((spaces - 1) % 4 > 0) + [258]
+        assert codec.decode(ids) == b" " * spaces + b"a"
+
+
+def test_texts_without_common_words_join_quickly(texts):
+    ranks = {bytes([i]): i for i in range(256)}
+    lines = "\u4e00\u4e8c\u3002\n" * 300_000  # lines that end in a full stop and hold no space
+    codec, began = bpe.TreeCodec(ranks), time.process_time()
+    assert codec.decode(codec.encode(lines)) == lines.encode()
+    assert time.process_time() - began < 20
+
+
+@pytest.mark.parametrize("joined", [3, 2048])
+def test_word_encoder_equals_the_tokenizer(texts, monkeypatch, joined):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "JOINED_WORDS", joined)
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder, pick = Tokenizer.from_file(path), token_files.WordEncoder(path), random.Random(4)
+    plain.encode_special_tokens = True
+    parts = [" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x01", "\x02", "\x85", "\u3000", "\xa0", ",", ".", "'s", "'", '"', "?!", "_"]
+    parts += ["an", "El", "ör", "12", "\xb2", "\u0301", "\u4e00", "\U0001f600", "<|endoftext|>", "\x1c", "don't", "The"]
+    mixed = [None, "", *("".join(pick.choices(parts, k=pick.randint(1, 30))) for _ in range(4000))]
+    for batch in (texts, mixed, mixed[:100], [], ["\x020", " a", "a "]):
+        ids, counts = encoder.encode(pa.array(batch, pa.string()))
+        found = np.split(ids, np.cumsum(counts)[:-1]) if batch else []
+        assert [x.tolist() for x in found] == [plain.encode(x or "", add_special_tokens=False).ids for x in batch]
+
+
 def test_token_round_trips(spark, docs, texts, none):
     folder = os.environ["TOKENIZER_DIR"]
     ranks = os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
