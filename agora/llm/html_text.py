@@ -20,8 +20,13 @@ from pyspark.sql import functions as F
 
 from agora.runtime import write_table
 
-# A comment, declaration or tag.  A quoted value may hold ">".
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>""", re.S)
+# A comment, declaration or tag.  A quoted value may hold ">".  What a page that is cut off, or
+# a quote without an end, leaves of a tag is markup too.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>"""
+    r"""|<[/a-zA-Z](?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+\Z|<[/a-zA-Z][^>]*(?:>|\Z)""",
+    re.S,
+)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NUMBER = re.compile(r"\d+")
 
@@ -56,6 +61,9 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 _COMMENTS = frozenset("comment comments commentlist disqus replies".split())
 
+# Elements nested deeper than this stand beside each other, as in browsers.
+DEEPEST = 512
+
 MOST = 0.85  # share of a container's text that one inside it must hold to be preferred
 
 
@@ -66,6 +74,7 @@ class Element:
     around: bool
     parent: Element | None = None
     size: int = 0  # characters of running text inside
+    depth: int = 0
     word: str = ""  # a word in its names that may mark what surrounds an article
     children: list[Element] = field(default_factory=list)
 
@@ -171,6 +180,8 @@ def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
             top = top.parent
         while top.tag in _ENDS.get(name, ()):
             top = top.parent
+        if top.depth == DEEPEST:
+            top = top.parent
         names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(tag[3])} if tag[3] else {}
         marked = " ".join(names.values())
         # The header of an article holds its title; that of a page does not.
@@ -179,6 +190,7 @@ def page_blocks(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         around = top.around or name in _AROUND or inside
         step = ".".join([name, *sorted(_NUMBER.sub("#", names.get("class", "")).split())])
         new = Element(name, f"{top.path}/{step}" if name in _CONTAINERS else top.path, around, top)
+        new.depth = top.depth + 1
         new.word = word[1].lower() if word else ""
         top.children.append(new)
         top = new

@@ -56,6 +56,18 @@ def test_formulas_and_missing_end_tags():
     assert own_text("<p>First.</p><script>var a = '<p>Second.</p>'") == "First."
 
 
+def test_pages_cut_off_inside_a_tag():
+    attributes = "".join(f' data-{i}="a>b"' for i in range(5000))
+    for cut in (f"<a{attributes}", f"<a{attributes} title='x", "<", "</di", "<!doctype", "<a href='/x' class=\"y"):
+        assert own_text(f"<p>Some text.</p>{cut}") in ("Some text.", "Some text.\n\n<")
+    assert own_text("<p>1 < 2 and <b>3 > 2</b></p>") == "1 < 2 and 3 > 2"
+
+
+def test_thousands_of_open_elements():
+    assert own_text("<div>" * 20_000 + "<p>Deep text.") == "Deep text."
+    assert own_text("<div>Text.".join([""] * 2001)) == "\n\n".join(["Text."] * 2000)
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "v w", ""), (5, "u", "ö\r\n\r\nx"), (6, "u", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
