@@ -26,6 +26,7 @@ RECORD = "url string, record_type string, payload_bytes long, payload_digest str
 
 GAP = 1 << 16  # bytes between two records that are read over rather than sought past
 READ_BYTES = 8 << 20  # most bytes fetched in one read, but for a larger record
+TASK_BYTES = 2 * READ_BYTES  # compressed records that a task reads, about
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "<urn:page:%s>"
 
@@ -147,5 +148,8 @@ def read_records(selected: DataFrame, page: str = "page_id") -> DataFrame:
         if ranges:
             yield fetch(current, ranges)
 
-    placed = selected.select("path", "offset", "length").repartitionByRange("path", "offset")
+    placed = selected.select("path", "offset", "length")
+    # The index is tiny beside the records, so tasks are dealt out by what they will read.
+    tasks = 1 + (placed.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    placed = placed.repartitionByRange(tasks, "path", "offset")
     return placed.sortWithinPartitions("path", "offset").mapInArrow(read, f"`{page}` long, {RECORD}")
