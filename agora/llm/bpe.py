@@ -28,8 +28,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF = 1 << 14  # characters, or ids when decoding
 WINDOW = 64  # characters on either side of a boundary at first
 
-# A letter or digit before a space or line end: always the border of two pieces.
-_BORDER = re.compile(r"[^\W_](?=[ \n])")
+# No piece holds white space after anything else, so this is always the border of two pieces.
+_BORDER = re.compile(r"\S(?=[ \n])")
+# The pattern fails on white space of about a million characters, so long runs are told apart first.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
 
 
 class TreeCodec:
@@ -39,6 +41,7 @@ class TreeCodec:
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
+        self.piece = tiktoken.Encoding("piece", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.sizes = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.leaf, self.window = max(2, leaf), window
@@ -50,7 +53,13 @@ class TreeCodec:
         return self._join(text, middle, self.encode(text[:middle]), self.encode(text[middle:]))
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), np.int32)
+        ids, start = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) > self.leaf else ():
+            # A run is one piece, but for its last character where something follows.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[start : run.start()]) + self.piece.encode_ordinary(text[run.start() : end])
+            start = end
+        return np.array(ids + self.encoding.encode_ordinary(text[start:]), np.int32)
 
     def _join(self, text: str, middle: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         start, end = self._stable_before(text, middle), self._stable_after(text, middle)
