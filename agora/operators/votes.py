@@ -68,36 +68,52 @@ def pairs_to_votes(pairs: DataFrame) -> DataFrame:
     )
 
 
-def reduce_votes(log: DataFrame, users: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reduce a vote log to ``(votes, rejected)``.
-
-    ``votes`` has one row per (user_id, post_id) with a valid write; ``rejected``
-    has one row per distinct ``seq`` of an invalid write, with the first reason
-    that applies: bad_direction, missing_key, unknown_user, unknown_post.
-    """
-    rows = log.select(
+def _rows(log: DataFrame) -> DataFrame:
+    return log.select(
         "seq", "ts", "user_id", "post_id", "direction",
         direction_vote(F.col("direction")).alias("vote"),
         _row_reason().alias("row_reason"),
     )
-    formed = rows.where(F.col("row_reason").isNull())
+
+
+def checked_pairs(log: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
+    """One row per (user_id, post_id) with a well-formed write, and the ``reason`` why its
+    writes can't be votes (null when they are)."""
     known_users, known_posts = _key_flags(users, posts)
-    checked = (
-        reduce_pairs(formed)
+    return (
+        reduce_pairs(_rows(log).where(F.col("row_reason").isNull()))
         .join(known_users, "user_id", "left")
         .join(known_posts, "post_id", "left")
-        .withColumn("reason", _pair_reason())
+        .select(*PAIR, "vote", "seq", "updated_at", "created_at", _pair_reason().alias("reason"))
     )
-    votes = pairs_to_votes(checked.where(F.col("reason").isNull()))
-    bad_pairs = checked.where(F.col("reason").isNotNull()).select(*PAIR, "reason")
-    rejected = (
+
+
+def accepted_votes(pairs: DataFrame) -> DataFrame:
+    return pairs_to_votes(pairs.where(F.col("reason").isNull()))
+
+
+def rejected_writes(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per distinct ``seq`` that is ill-formed or of a rejected pair."""
+    rows = _rows(log)
+    bad_pairs = pairs.where(F.col("reason").isNotNull()).select(*PAIR, "reason")
+    return (
         rows.where(F.col("row_reason").isNotNull())
         .withColumnRenamed("row_reason", "reason")
         .select(*REJECT_COLUMNS)
-        .unionByName(formed.join(bad_pairs, PAIR).select(*REJECT_COLUMNS))
+        .unionByName(rows.where(F.col("row_reason").isNull()).join(bad_pairs, PAIR).select(*REJECT_COLUMNS))
         .dropDuplicates(["seq"])
     )
-    return votes, rejected
+
+
+def reduce_votes(log: DataFrame, users: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reduce a vote log to ``(votes, rejected)``.
+
+    ``votes`` has one row per (user_id, post_id) with a valid write; ``rejected``
+    has one row per distinct ``seq`` of an invalid write, with the first reason
+    that applies: bad_direction, missing_key, unknown_user, unknown_post.
+    """
+    pairs = checked_pairs(log, users, posts)
+    return accepted_votes(pairs), rejected_writes(log, pairs)
 
 
 def votes_of_known_users(log: DataFrame, users: DataFrame) -> DataFrame:

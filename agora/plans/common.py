@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators.cards import cards_from_votes
-from agora.operators.votes import reduce_votes, votes_of_known_users
+from agora.operators.votes import accepted_votes, checked_pairs, rejected_writes, votes_of_known_users
 from agora.runtime import new_run_dir, write_table
 from agora.sources.tables import read_table
 
@@ -20,18 +20,25 @@ def load(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
 
 
+def store_votes(
+    log: DataFrame, users: DataFrame, posts: DataFrame, run: str, keep_rejected: bool = True
+) -> tuple[DataFrame, DataFrame | None]:
+    """The votes and the quarantine of a log, written to ``run``.
+
+    The log is reduced once: its pairs are written apart by the reason why they are no
+    votes, and both tables are read from there.
+    """
+    pairs = write_table(checked_pairs(log, users, posts), f"{run}/votes_by_reason", partition_by=["reason"])
+    rejected = write_table(rejected_writes(log, pairs), f"{run}/rejected_votes") if keep_rejected else None
+    return accepted_votes(pairs), rejected
+
+
 def reduced_votes(
-    spark: SparkSession, root: str, run: str | None = None, keep_rejected: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Vote state and quarantine of the log under ``root``; written to ``run``
-    when given (and then read back), else left lazy."""
+    spark: SparkSession, root: str, run: str, keep_rejected: bool = True
+) -> tuple[DataFrame, DataFrame | None]:
+    """Vote state and quarantine of the log under ``root``, written to ``run``."""
     t = load(spark, root, "vote_log", "users", "posts")
-    votes, rejected = reduce_votes(t["vote_log"], t["users"], t["posts"])
-    if run:
-        votes = write_table(votes, f"{run}/votes")
-        if keep_rejected:
-            rejected = write_table(rejected, f"{run}/rejected_votes")
-    return votes, rejected
+    return store_votes(t["vote_log"], t["users"], t["posts"], run, keep_rejected)
 
 
 def cards(

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from agora.operators import feeds, ingest, pages, sessions
 from agora.operators.cards import FEED_COLUMNS, cards_from_votes
-from agora.operators.votes import reduce_votes, vote_tallies
-from agora.plans.common import DEFAULT_AS_OF, load, run_dir
+from agora.operators.votes import vote_tallies
+from agora.plans.common import DEFAULT_AS_OF, load, run_dir, store_votes
 from agora.runtime import work_root, write_table
 from agora.schemas import COMMENTS, COMMUNITIES, POSTS, USERS
 from agora.sources import snapshots
@@ -58,9 +58,7 @@ def nightly_rebuild(spark: SparkSession, root: str, as_of: _dt.datetime | None =
     )
     comments = _extend(t["comments"], outcomes["comments"], COMMENTS.names, f"{run}/appended/comments")
 
-    votes, rejected = reduce_votes(t["vote_log"], users, posts)
-    votes = write_table(votes, f"{run}/votes")
-    write_table(rejected, f"{run}/rejected_votes")
+    votes, _ = store_votes(t["vote_log"], users, posts, run)
     open_now = write_table(sessions.open_sessions(t["session_log"], users), f"{run}/sessions")
 
     cards = write_table(cards_from_votes(posts, users, communities, votes), f"{run}/cards")

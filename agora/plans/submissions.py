@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from agora.operators import erasure, pages, sessions
 from agora.operators.cards import cards_from_votes
 from agora.operators.ingest import accepted_and_rejected
-from agora.operators.votes import reduce_votes, votes_of_known_users
-from agora.plans.common import load, run_dir
+from agora.operators.votes import votes_of_known_users
+from agora.plans.common import load, run_dir, store_votes
 from agora.plans.feeds import CARDS_SQL
 from agora.plans.ingest import (
     INGEST_COMMENTS_SQL,
@@ -132,8 +132,7 @@ def ingest_after_erasure(spark: SparkSession, root: str, home: str | None = None
     forum = Forum.open(spark, root, home, run, SUBMISSIONS)
     logs = load(spark, root, "erasure_requests", "vote_log", "session_log", *SUBMISSIONS.values())
     t = {name: forum.read(name) for name in SUBMISSIONS}
-    votes, _ = reduce_votes(logs["vote_log"], t["users"], t["posts"])
-    t["votes"] = write_table(votes, f"{run}/votes")
+    t["votes"], _ = store_votes(logs["vote_log"], t["users"], t["posts"], run, keep_rejected=False)
     t["sessions"] = write_table(sessions.open_sessions(logs["session_log"], t["users"]), f"{run}/sessions")
 
     changes, left = erasure.erase(logs["erasure_requests"], t)
