@@ -94,11 +94,12 @@ def duplicate_names(users: DataFrame, communities: DataFrame) -> DataFrame:
     """``table_name, name_key, ids`` for lower-cased names held by two or more rows."""
     parts = []
     for table, df, column in (("users", users, "username"), ("communities", communities, "name")):
+        named = df.where(F.col(column).isNotNull()).select(name_key(F.col(column)).alias("name_key"), "id")
+        # Counts are summed before the shuffle; only ids of names that collide are gathered.
+        shared = named.groupBy("name_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
         parts.append(
-            df.where(F.col(column).isNotNull())
-            .groupBy(name_key(F.col(column)).alias("name_key"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list("id")).alias("ids"))
-            .where(F.col("_n") >= 2)
+            named.join(shared, "name_key", "left_semi")
+            .groupBy("name_key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
             .select(F.lit(table).alias("table_name"), "name_key", "ids")
         )
     return reduce(DataFrame.unionByName, parts)
