@@ -122,7 +122,7 @@ def _several(marks: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    return answer_range(table, _several)
+    return answer_range(table, _several, np.uint64 if table["step"][0].as_py() == 0 else np.uint32)
 
 
 def _runs(shard: TextShard, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -147,12 +147,12 @@ def _scan(documents: DataFrame, folder: str, text: str, length: int, emit: Calla
         common, whole = TextShard(path, text, length).sample()
         # The mark of a common part is the run it lies in; 0 if it lies in several.
         order = np.argsort(common, kind="stable")
-        runs = ((whole[order] >> np.uint64(16)) & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1)
+        runs = np.maximum(whole[order], np.uint64(1))
         kinds, first = np.unique(common[order], return_index=True)
         if len(kinds):
             low = np.minimum.reduceat(runs, first)
-            runs = np.where(low == np.maximum.reduceat(runs, first), low, 0)
-        yield question(0, number, kinds, runs, parts)
+            runs = np.where(low == np.maximum.reduceat(runs, first), low, np.uint64(0))
+        yield question(0, number, kinds, runs, parts, np.uint64)
         yield question(1, number, *_distinct(whole, number + 1), parts)
 
     def second_questions(key: tuple, table: pa.Table) -> pa.Table:

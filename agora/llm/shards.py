@@ -83,8 +83,10 @@ class Shard:
             yield a, b, self.data[self.offsets[a] : self.offsets[b]], self.offsets[a : b + 1] - self.offsets[a]
 
 
-def question(step: int, shard: int, keys: np.ndarray, marks: np.ndarray, parts: int) -> pa.RecordBatch:
-    """A row for each range that the sorted distinct keys fall in, and one at least."""
+def question(step: int, shard: int, keys: np.ndarray, marks: np.ndarray, parts: int, dtype: type = np.uint32) -> pa.RecordBatch:
+    """A row for each range that the sorted distinct keys fall in, and one at least.
+
+    ``dtype`` is what the marks are stored as."""
     part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     edges = np.searchsorted(part, np.arange(parts + 1))
     used = [p for p in range(parts) if edges[p + 1] > edges[p]] or [0]
@@ -93,11 +95,11 @@ def question(step: int, shard: int, keys: np.ndarray, marks: np.ndarray, parts:
         return pa.array([x[edges[p] : edges[p + 1]].tobytes() for p in used], pa.binary())
 
     numbers = [pa.array([x] * len(used), pa.int32()) for x in (step, shard)]
-    columns = [numbers[0], pa.array(used, pa.int32()), numbers[1], cut(keys), cut(marks.astype(np.uint32))]
+    columns = [numbers[0], pa.array(used, pa.int32()), numbers[1], cut(keys), cut(marks.astype(dtype))]
     return pa.record_batch(columns, ["step", "part", "shard", "keys", "marks"])
 
 
-def answer_range(table: pa.Table, answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+def answer_range(table: pa.Table, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], dtype: type = np.uint32) -> pa.Table:
     """Answers all questions about a range of keys at once.
 
     ``answer`` gets the marks, sorted by key and shard, and the place of each key's
@@ -105,7 +107,7 @@ def answer_range(table: pa.Table, answer: Callable[[np.ndarray, np.ndarray], np.
     """
     table = table.sort_by("shard")
     keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    marks = np.concatenate([np.frombuffer(x, np.uint32) for x in table["marks"].to_pylist()])
+    marks = np.concatenate([np.frombuffer(x, dtype) for x in table["marks"].to_pylist()])
     joined = np.concatenate(keys)
     order = np.argsort(joined, kind="stable")
     joined = joined[order]

@@ -218,11 +218,12 @@ def fit_toxicity(
     toxic: str = "toxic",
     sample: int = SAMPLE,
     order: int = ORDER,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel | None:
     """A model fitted on up to ``sample`` labelled documents of each class.
 
     The sample is the same for the same labels: those with the smallest hashes of
-    their keys, of texts up to ``SAMPLE_BYTES``.  Null labels and texts are left out.
+    their keys, of texts of up to ``sample_bytes``.  Null labels and texts are left out.
     Where labelled texts of a class are missing there is nothing to compare, and the
     result is None.
     """
@@ -233,7 +234,7 @@ def fit_toxicity(
     ]
     # At most two samples of keys, so they are small enough to send to every task.
     chosen = F.broadcast(drawn[0].union(drawn[1]).distinct())
-    texts = documents.select(document, text).where(F.octet_length(text) <= SAMPLE_BYTES).join(chosen, document)
+    texts = documents.select(document, text).where(F.octet_length(text) <= sample_bytes).join(chosen, document)
     rows = texts.select("label", text).toArrow()
     split = [rows.filter(pc.equal(rows["label"], label))[text].combine_chunks() for label in (0, 1)]
     # Copies of a text support nothing that the first doesn't.

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from agora.llm import bpe, contamination, lm_scores, quality, repeats, simhash, token_files, toxicity
+from agora.llm.shards import question
 from agora.runtime import new_run_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -101,6 +102,19 @@ def test_repeats_equal_a_plain_search(spark, docs, texts, none):
     assert repeats.repeated_spans(none, new_run_dir(spark, "test")).count() == 0
 
 
+def test_runs_are_told_apart_by_all_bits_of_their_marks():
+    key = np.array([5], np.uint64)
+    marks = [1 << 40, 1 << 3, (1 << 40) + (1 << 63)]
+
+    def differ(a, b):
+        asked = [question(0, shard, key, np.array([mark], np.uint64), 1, np.uint64) for shard, mark in enumerate((a, b))]
+        return [x[0] & 1 for x in repeats._answer(pa.Table.from_batches(asked))["known"].to_pylist()]
+
+    for a in marks:
+        for b in marks:
+            assert differ(a, b) == [int(a != b)] * 2
+
+
 def test_simhash_groups_equal_a_plain_search(spark, docs, texts, none):
     found = by_id(simhash.near_duplicate_groups(docs, new_run_dir(spark, "test")))
     prints = []
