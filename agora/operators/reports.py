@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.ranking import write_order
 from agora.operators.cards import visible_posts
-from agora.operators.votes import PAIR, valid_writes
+from agora.operators.votes import PAIR, valid_writes, well_formed_writes
 from agora.runtime import left_join_on_key, write_table
 
 FEED_SIZE = 25
@@ -40,6 +40,19 @@ def month_blocks(first: str, end: str, levels: int) -> Column:
     return F.flatten(F.array(*(at(level) for level in range(levels))))
 
 
+def monthly_votes(log: DataFrame, users: DataFrame) -> DataFrame:
+    """The vote of each pair as it stood at the end of the months in which it changed.
+
+    Users are looked up after the reduction, and posts, which may not exist, not at all, so
+    the raw votes of a busy post are never gathered in one task.
+    """
+    writes = well_formed_writes(log).select(
+        *PAIR, month_number("ts").alias("month"), "vote", write_order(F.col("ts"), F.col("seq")).alias("order")
+    )
+    reduced = writes.groupBy(*PAIR, "month").agg(F.max_by("vote", "order").alias("vote"))
+    return reduced.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+
+
 def monthly_top_feeds(
     log: DataFrame, users: DataFrame, posts: DataFrame, communities: DataFrame, folder: str, k: int = FEED_SIZE
 ) -> DataFrame:
@@ -49,12 +62,11 @@ def monthly_top_feeds(
     each block only its ``k`` best steps are kept.  A month's feed is then among the few
     blocks that cover it, so no post is repeated for every month that it lasts.
     """
-    writes = valid_writes(log, users, posts).select(
-        *PAIR, month_number("ts").alias("month"), "vote", write_order(F.col("ts"), F.col("seq")).alias("order")
-    )
-    # The vote of each pair as it stood at the end of the months in which it changed.
-    stood = write_table(writes.groupBy(*PAIR, "month").agg(F.max_by("vote", "order").alias("vote")), f"{folder}/monthly_votes")
-    least, last = stood.agg(F.min("month"), F.max("month")).first()
+    stood = write_table(monthly_votes(log, users), f"{folder}/monthly_votes")
+    # Only votes on existing posts make a month count.
+    voted = stood.select("post_id", "month").distinct().join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
+    months = write_table(voted.select("month").distinct(), f"{folder}/months")
+    least, last = months.agg(F.min("month"), F.max("month")).first()
     least, last = least or 0, last or 0
     before = F.lag("vote", 1, 0).over(Window.partitionBy(*PAIR).orderBy("month"))
     changes = stood.select("post_id", "month", (F.col("vote") - before).cast("long").alias("change"))
@@ -84,8 +96,7 @@ def monthly_top_feeds(
         .where(F.col("place") <= k)
     )
     # One row for each month and level.
-    months = stood.select("month").distinct().select("month", F.explode(F.lit(list(range(levels)))).alias("level"))
-    covering = months.withColumn("block", F.expr(f"shiftright(month - {least}, level)"))
+    covering = months.select("month", F.explode(F.lit(list(range(levels)))).alias("level")).withColumn("block", F.expr(f"shiftright(month - {least}, level)"))
     return (
         blocks.join(covering, ["level", "block"])
         .withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*best)))

@@ -53,3 +53,14 @@ def test_requested_feeds_reduce_votes_before_they_meet_posts(spark, forum, many)
     found = sessions.requested_community_feeds(spark, forum)
     assert "hashpartitioning(user_id" in first_shuffle(found, "direction")
     assert rows_of(found.collect()) == [("main", 1, 1, 6), ("main", 2, 2, 1), ("main", 3, 3, 0)]
+
+
+def test_monthly_feeds_reduce_votes_before_they_meet_posts(spark, forum, many):
+    log, users = (common.load(spark, forum, name)[name] for name in ("vote_log", "users"))
+    assert "hashpartitioning(user_id#" in (shuffle := first_shuffle(reports.monthly_votes(log, users), "direction"))
+    assert "post_id#" in shuffle and "month#" in shuffle
+    # March has votes on an unknown post only.
+    january, february = JAN.date().replace(day=1), FEB.date().replace(day=1)
+    assert rows_of(monthly_top_feeds(spark, forum).collect()) == rows_of(
+        [(january, 1, 1, 8), (january, 2, 2, 0), (january, 3, 3, 0), (february, 1, 1, 6), (february, 2, 2, 1), (february, 3, 3, 0)]
+    )
