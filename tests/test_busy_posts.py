@@ -64,3 +64,9 @@ def test_monthly_feeds_reduce_votes_before_they_meet_posts(spark, forum, many):
     assert rows_of(monthly_top_feeds(spark, forum).collect()) == rows_of(
         [(january, 1, 1, 8), (january, 2, 2, 0), (january, 3, 3, 0), (february, 1, 1, 6), (february, 2, 2, 1), (february, 3, 3, 0)]
     )
+
+
+def test_post_detail_reduces_votes_before_they_meet_posts(spark, forum, many):
+    found = pages.post_detail(spark, forum)
+    assert "hashpartitioning(user_id" in first_shuffle(found, "direction")
+    assert rows_of(found.select("id", "vote_score", "num_upvotes", "num_downvotes").collect()) == [(1, 6, 7, 1), (3, 0, 0, 0)]
