@@ -70,3 +70,9 @@ def test_post_detail_reduces_votes_before_they_meet_posts(spark, forum, many):
     found = pages.post_detail(spark, forum)
     assert "hashpartitioning(user_id" in first_shuffle(found, "direction")
     assert rows_of(found.select("id", "vote_score", "num_upvotes", "num_downvotes").collect()) == [(1, 6, 7, 1), (3, 0, 0, 0)]
+
+
+def test_requested_pages_trim_comments_before_they_meet_posts(spark, forum, many):
+    found = pages.requested_post_pages(spark, forum)
+    assert "hashpartitioning(user_id" in first_shuffle(found, "text")
+    assert rows_of(found.collect()) == [(1, 2, 6, tuple(range(25))), (3, 1, 0, ())]
