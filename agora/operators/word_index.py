@@ -19,24 +19,25 @@ def words(text: Column) -> Column:
 def word_index(posts: DataFrame, users: DataFrame, communities: DataFrame, comments: DataFrame) -> DataFrame:
     """``word, post_id, title_hits, comment_hits`` for every word and visible post that holds it.
 
-    Comments count if their author exists.  Their words are summed up for each post before the
-    post is looked up, so a post with very many comments sends a row for each of its words.
+    Comments count if their author exists.  They are dealt out evenly before they are taken
+    apart, whatever the size of the files they come from.  Their words are summed up for each
+    post before the post is looked up, so a post with very many comments sends a row for each
+    of its words.
     """
+    n = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shown = visible_posts(posts, users, communities).select(F.col("id").alias("post_id"), "title")
     read = comments.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    in_comments = (
-        read.select("post_id", F.explode(words(F.col("text"))).alias("word"))
-        .groupBy("word", "post_id").agg(F.count(F.lit(1)).alias("comment_hits"))
-        .join(shown.select("post_id"), "post_id", "left_semi")
-        .withColumn("title_hits", F.lit(0).cast("long"))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    in_comments = read.select("id", "post_id", "text").repartition(n, "id").select(
+        F.explode(words(F.col("text"))).alias("word"), "post_id", none.alias("title_hits"), one.alias("comment_hits")
     )
     in_titles = shown.select(
-        F.explode(words(F.col("title"))).alias("word"), "post_id",
-        F.lit(1).cast("long").alias("title_hits"), F.lit(0).cast("long").alias("comment_hits"),
+        F.explode(words(F.col("title"))).alias("word"), "post_id", one.alias("title_hits"), none.alias("comment_hits")
     )
-    return in_titles.unionByName(in_comments).groupBy("word", "post_id").agg(
+    hits = in_titles.unionByName(in_comments).groupBy("word", "post_id").agg(
         F.sum("title_hits").alias("title_hits"), F.sum("comment_hits").alias("comment_hits")
     )
+    return hits.join(shown.select("post_id"), "post_id", "left_semi").select("word", "post_id", "title_hits", "comment_hits")
 
 
 def by_word(index: DataFrame) -> DataFrame:

@@ -76,3 +76,10 @@ def test_requested_pages_trim_comments_before_they_meet_posts(spark, forum, many
     found = pages.requested_post_pages(spark, forum)
     assert "hashpartitioning(user_id" in first_shuffle(found, "text")
     assert rows_of(found.collect()) == [(1, 2, 6, tuple(range(25))), (3, 1, 0, ())]
+
+
+def test_comments_are_dealt_out_before_they_are_taken_apart(spark, forum):
+    t = common.load(spark, forum, "posts", "users", "communities", "comments")
+    index = word_index.word_index(t["posts"], t["users"], t["communities"], t["comments"])
+    assert "hashpartitioning(id#" in first_shuffle(index, "text")
+    assert rows_of(index.where("word = 'word'").collect()) == [("word", 1, 0, 30), ("word", 2, 0, 10)]
